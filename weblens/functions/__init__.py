@@ -3,10 +3,11 @@
 from weblens.functions.chains import chain_starts, first_index_from
 from weblens.functions.parsing import (
     MONTHS,
+    REQUEST_FIELDS,
     TOKEN_PATTERN,
     epoch_seconds,
     offset_seconds,
-    request_fields,
+    with_request_fields,
     time_bucket,
     tokens,
     utc_day,
@@ -15,12 +16,13 @@ from weblens.functions.parsing import (
 
 __all__ = [
     "MONTHS",
+    "REQUEST_FIELDS",
     "TOKEN_PATTERN",
     "chain_starts",
     "epoch_seconds",
     "first_index_from",
     "offset_seconds",
-    "request_fields",
+    "with_request_fields",
     "time_bucket",
     "tokens",
     "utc_day",

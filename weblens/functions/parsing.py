@@ -8,7 +8,7 @@ read as UTC explicitly.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A field is a run of characters other than ASCII white space (space, tab, CR,
@@ -27,6 +27,9 @@ OFFSET_PATTERN = r"^([+-])(\d{2})(\d{2})$"
 
 DIGITS_PATTERN = r"^[0-9]+$"
 
+# The typed fields of a request, in output order.
+REQUEST_FIELDS = ["host", "ts", "utc_offset", "method", "path", "protocol", "status", "bytes"]
+
 
 def tokens(value: Column) -> Column:
     """Split a line into its white-space separated fields."""
@@ -53,54 +56,73 @@ def all_digits(col: Column, type_name: str) -> Column:
     return F.when(col.rlike(DIGITS_PATTERN), col.try_cast(type_name))
 
 
-def wall_clock(text: Column) -> Column:
-    """Read ``dd/Mon/yyyy:HH:mm:ss`` as a UTC timestamp; null unless a real date and time."""
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, WALL_CLOCK_PATTERN, i)
-
-    day = part(1).try_cast("int")
-    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.lower(part(2))).cast("int")
-    year = part(3).try_cast("int")
-    hour = part(4).try_cast("int")
-    minute = part(5).try_cast("int")
-    second = part(6).try_cast("int")
+def clock_text(text: Column) -> Column:
+    """``text`` with a one-digit day padded to two, or null unless it has the clock layout.
+
+    After this the parts sit at fixed positions, so reading them takes one
+    pattern match per line instead of one per part.
+    """
+    padded = F.when(F.substring(text, 2, 1) == "/", F.concat(F.lit("0"), text)).otherwise(text)
+    return F.when(text.rlike(WALL_CLOCK_PATTERN), padded)
+
+
+def clock_from_text(clock: Column) -> Column:
+    """A UTC timestamp from the output of ``clock_text``; null unless a real date and time."""
+    def part(pos: int, n: int) -> Column:
+        return F.substring(clock, pos, n).cast("int")
+
+    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.lower(F.substring(clock, 4, 3)))
+    hour, minute, second = part(13, 2), part(16, 2), part(19, 2)
     in_range = (hour <= 23) & (minute <= 59) & (second <= 59)
-    return F.when(
-        in_range,
-        F.try_make_timestamp(year, month, day, hour, minute, second, F.lit("UTC")),
-    )
+    return F.when(in_range, F.try_make_timestamp(
+        part(8, 4), month.cast("int"), part(1, 2), hour, minute, second, F.lit("UTC")))
 
 
-def request_fields(value: Column, layout: str = "auto") -> dict[str, Column]:
-    """Typed request fields of a log line.
+def wall_clock(text: Column) -> Column:
+    """Read ``d/Mon/yyyy:HH:mm:ss`` as a UTC timestamp; null unless a real date and time."""
+    return clock_from_text(clock_text(text))
+
+
+def with_request_fields(df: DataFrame, layout: str = "auto", value: str = "value") -> DataFrame:
+    """Add the typed request fields of the log line in column ``value``.
 
     ``layout`` is ``"auto"`` (decide per line: a path field ending in a quote
     means the protocol is missing) or ``"no_protocol"`` (always read the
     layout without a protocol field).
+
+    The plan is staged so each line is tokenized once: the token array and
+    the clock text get projections of their own, and the typed fields are
+    produced by a one-row ``inline``.  Filters on the typed fields (such as
+    ``drop_malformed``) then stay above that generator instead of being
+    pushed down and inlined with the whole parse into the filter condition.
     """
-    toks = tokens(value)
-    tok6 = token(toks, 6)
+    if layout not in ("auto", "no_protocol"):
+        raise ValueError(f"unknown layout {layout!r}")
+    keep = [F.col(c) for c in df.columns]
+    staged = df.select(*keep, tokens(F.col(value)).alias("_tokens"))
+    staged = staged.select(*keep, *[token(F.col("_tokens"), i).alias(f"_t{i}") for i in range(10)])
+    staged = staged.select(*keep, *[F.col(f"_t{i}") for i in range(10)],
+                           clock_text(strip_prefix(F.col("_t3"), "[")).alias("_clock"))
+    t = {i: F.col(f"_t{i}") for i in range(10)}
     fields = {
-        "host": token(toks, 0),
-        "ts": wall_clock(strip_prefix(token(toks, 3), "[")),
-        "utc_offset": strip_suffix(token(toks, 4), "]"),
-        "method": strip_prefix(token(toks, 5), '"'),
+        "host": t[0],
+        "ts": clock_from_text(F.col("_clock")),
+        "utc_offset": strip_suffix(t[4], "]"),
+        "method": strip_prefix(t[5], '"'),
     }
     if layout == "no_protocol":
-        fields["path"] = strip_suffix(tok6, '"')
+        fields["path"] = strip_suffix(t[6], '"')
         fields["protocol"] = F.lit(None).cast("string")
-        fields["status"] = all_digits(token(toks, 7), "int")
-        fields["bytes"] = all_digits(token(toks, 8), "bigint")
-    elif layout == "auto":
-        short = tok6.endswith('"')
-        fields["path"] = F.when(short, strip_suffix(tok6, '"')).otherwise(tok6)
-        fields["protocol"] = F.when(short, F.lit(None).cast("string")).otherwise(
-            strip_suffix(token(toks, 7), '"'))
-        fields["status"] = all_digits(F.when(short, token(toks, 7)).otherwise(token(toks, 8)), "int")
-        fields["bytes"] = all_digits(F.when(short, token(toks, 8)).otherwise(token(toks, 9)), "bigint")
+        fields["status"] = all_digits(t[7], "int")
+        fields["bytes"] = all_digits(t[8], "bigint")
     else:
-        raise ValueError(f"unknown layout {layout!r}")
-    return fields
+        short = t[6].endswith('"')
+        fields["path"] = F.when(short, strip_suffix(t[6], '"')).otherwise(t[6])
+        fields["protocol"] = F.when(short, F.lit(None).cast("string")).otherwise(strip_suffix(t[7], '"'))
+        fields["status"] = all_digits(F.when(short, t[7]).otherwise(t[8]), "int")
+        fields["bytes"] = all_digits(F.when(short, t[8]).otherwise(t[9]), "bigint")
+    typed = F.struct(*[fields[n].alias(n) for n in REQUEST_FIELDS])
+    return staged.select(*keep, F.inline(F.array(typed)))
 
 
 def offset_seconds(utc_offset: Column) -> Column:

@@ -12,9 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weblens.functions.parsing import epoch_seconds, offset_seconds, request_fields
+from weblens.functions.parsing import REQUEST_FIELDS, epoch_seconds, offset_seconds, with_request_fields
 
-REQUEST_FIELDS = ["host", "ts", "utc_offset", "method", "path", "protocol", "status", "bytes"]
 REQUEST_COLUMNS = ["line_id", *REQUEST_FIELDS]
 QUARANTINE_COLUMNS = ["line_id", "log_file", "line_no", "value"]
 HIT_COLUMNS = ["line_id", "host", "t", "path"]
@@ -34,9 +33,8 @@ def parse_access_log(lines: DataFrame, layout: str = "auto") -> DataFrame:
     ``layout="auto"`` each line's layout is detected; ``"no_protocol"`` reads
     every line as the layout without a protocol field.
     """
-    fields = request_fields(F.col("value"), layout)
     carried = _carried(lines, {"value", *REQUEST_FIELDS})
-    return lines.select(*carried, *[fields[name].alias(name) for name in REQUEST_FIELDS])
+    return with_request_fields(lines.select(*carried, "value"), layout).drop("value")
 
 
 def parse_access_log_no_protocol(lines: DataFrame) -> DataFrame:
@@ -97,8 +95,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     fields.  Written with ``partitionBy('kind')`` this lands every line in
     exactly one of the two tables in a single pass and a single commit.
     """
-    fields = request_fields(F.col("value"))
-    parsed = lines.select(*lines.columns, *[fields[n].alias(n) for n in REQUEST_FIELDS])
+    parsed = with_request_fields(lines)
     ok = well_formed()
     out = [F.col(c) for c in lines.columns if c not in ("value",)]
     return parsed.select(
@@ -117,9 +114,8 @@ def ingest_access_log(lines: DataFrame) -> DataFrame:
 
 def quarantined_lines(lines: DataFrame) -> DataFrame:
     """The lines ``ingest_access_log`` cannot type, with their raw text."""
-    parsed = lines.select(*lines.columns, *[
-        v.alias("_" + k) for k, v in request_fields(F.col("value")).items()])
-    return parsed.where(~well_formed("_")).select(*lines.columns)
+    parsed = with_request_fields(lines)
+    return parsed.where(~well_formed()).select(*lines.columns)
 
 
 def ingest_quality_report(lines: DataFrame) -> DataFrame:
