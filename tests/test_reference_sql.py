@@ -1,0 +1,83 @@
+"""Every query with reference SQL returns exactly the rows DuckDB returns for it."""
+
+from __future__ import annotations
+
+import pytest
+
+from compare import diff, duck_rows, duckdb_over, spark_rows
+from weblens.plans import queries as q
+from weblens.plans import reference_sql as sql
+
+CASES = {
+    "parse_access_log": (q.parse_access_log, sql.PARSED_REQUESTS_SQL),
+    "parse_access_log_no_protocol": (q.parse_access_log_no_protocol, sql.PARSED_REQUESTS_NO_PROTOCOL_SQL),
+    "drop_malformed": (q.drop_malformed, sql.WELL_FORMED_REQUESTS_SQL),
+    "successful_requests": (q.successful_requests, sql.SUCCESSFUL_REQUESTS_SQL),
+    "to_hits": (q.to_hits, sql.HITS_SQL),
+    "to_hits_apply_offset": (q.to_hits_apply_offset, sql.HITS_TRUE_INSTANT_SQL),
+    "ingest_access_log": (q.ingest_access_log, sql.WELL_FORMED_REQUESTS_SQL),
+    "ingest_quality_report": (q.ingest_quality_report, sql.INGEST_QUALITY_SQL),
+    "ingest_request_feed": (q.ingest_request_feed, sql.INGESTED_FEED_SQL),
+    "feed_quality_report": (q.feed_quality_report, sql.FEED_QUALITY_SQL),
+    "unified_hits": (q.unified_hits, sql.UNIFIED_HITS_SQL),
+    "host_timeline": (q.host_timeline, sql.HOST_TIMELINE_SQL),
+    "sessionize": (q.sessionize, sql.SESSIONIZED_HITS_SQL),
+    "session_pages": (q.session_pages, sql.SESSION_PAGES_SQL),
+    "sessionize_idle": (q.sessionize_idle, sql.IDLE_SESSIONIZED_HITS_SQL),
+    "session_details": (q.session_details, sql.SESSION_DETAILS_SQL),
+    "long_gap_sessions": (q.long_gap_sessions, sql.LONG_GAP_SESSIONS_SQL),
+    "distinct_hosts": (q.distinct_hosts, sql.DISTINCT_HOSTS_SQL),
+    "behaviour_cooldown": (q.behaviour_cooldown, sql.BEHAVIOUR_COOLDOWN_SQL),
+    "unified_sessions": (q.unified_sessions, sql.UNIFIED_SESSIONS_SQL),
+    "report_sessions": (q.report_sessions, sql.REPORT_SESSIONS_SQL),
+    "report_repeats": (q.report_repeats, sql.HOST_REPEATS_SQL),
+    "report_shared_behaviours": (q.report_shared_behaviours, sql.SHARED_BEHAVIOURS_SQL),
+    "report_host_behaviours": (q.report_host_behaviours, sql.HOST_BEHAVIOURS_SQL),
+    "report_host_behaviours_counted": (q.report_host_behaviours_counted, sql.HOST_BEHAVIOURS_COUNTED_SQL),
+    "report_host_behaviours_humans": (q.report_host_behaviours_humans, sql.HOST_BEHAVIOURS_HUMANS_SQL),
+    "report_first_sessions": (q.report_first_sessions, sql.FIRST_SESSIONS_SQL),
+    "report_host_profiles": (q.report_host_profiles, sql.HOST_PROFILES_SQL),
+    "behaviour_repeat_listing": (q.behaviour_repeat_listing, sql.BEHAVIOUR_REPEAT_LISTING_SQL),
+    "behaviour_running_hosts": (q.behaviour_running_hosts, sql.RUNNING_HOSTS_SQL),
+    "host_gap_stats": (q.host_gap_stats, sql.HOST_GAP_STATS_SQL),
+    "behaviour_revisit_gaps": (q.behaviour_revisit_gaps, sql.BEHAVIOUR_REVISIT_GAPS_SQL),
+    "behaviour_popularity_daily": (q.behaviour_popularity_daily, sql.BEHAVIOUR_POPULARITY_DAILY_SQL),
+    "page_session_counts": (q.page_session_counts, sql.PAGE_SESSION_COUNTS_SQL),
+    "top_behaviours": (q.top_behaviours, sql.TOP_BEHAVIOURS_SQL),
+    "host_activity_summary": (q.host_activity_summary, sql.HOST_ACTIVITY_SQL),
+    "behaviour_transitions": (q.behaviour_transitions, sql.BEHAVIOUR_TRANSITIONS_SQL),
+}
+
+# The odd tables (nulls, repeated rows and keys) for the queries most exposed to them.
+ODD_CASES = ["parse_access_log", "ingest_request_feed", "feed_quality_report", "session_pages",
+             "report_host_behaviours", "report_host_behaviours_humans", "unified_sessions", "report_sessions"]
+
+
+@pytest.fixture(scope="module")
+def duck(sf001):
+    return duckdb_over(sf001)
+
+
+@pytest.fixture(scope="module")
+def duck_odd(odd_tables):
+    return duckdb_over(odd_tables)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(spark, duck, sf001, name):
+    query, reference = CASES[name]
+    problem = diff(spark_rows(query(spark, sf001)), duck_rows(duck, reference))
+    assert not problem, problem
+
+
+@pytest.mark.parametrize("name", ODD_CASES)
+def test_matches_reference_sql_on_odd_rows(spark, duck_odd, odd_tables, name):
+    query, reference = CASES[name]
+    problem = diff(spark_rows(query(spark, odd_tables)), duck_rows(duck_odd, reference))
+    assert not problem, problem
+
+
+def test_sort_order(spark, duck, sf001):
+    got = [(r.t, r.host, r.path) for r in q.sort_hits(spark, sf001).collect()]
+    want = [(r[2], r[1], r[3]) for r in duck.execute(sql.SORTED_HITS_SQL).fetchall()]
+    assert got == want

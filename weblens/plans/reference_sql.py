@@ -219,9 +219,9 @@ SELECT b.path, b.n_hits, b.n_hosts, coalesce(s.n_sessions, 0) AS n_sessions
 FROM by_path b LEFT JOIN in_sessions s USING (path)"""
 
 TOP_BEHAVIOURS_SQL = _with(_PARSED, _anchored(3600)) + """,
-c AS (SELECT pages, count(*) AS n_occurrences, count(DISTINCT host) AS n_hosts FROM sessions GROUP BY pages)
-SELECT CAST(row_number() OVER (ORDER BY n_occurrences DESC, pages ASC) AS INTEGER) AS rank, pages, n_occurrences, n_hosts
-FROM c ORDER BY n_occurrences DESC, pages ASC LIMIT 20"""
+c AS MATERIALIZED (SELECT pages, count(*) AS n_occurrences, count(DISTINCT host) AS n_hosts FROM sessions GROUP BY pages),
+r AS (SELECT *, row_number() OVER (ORDER BY n_occurrences DESC, pages ASC) AS rk FROM c)
+SELECT CAST(rk AS INTEGER) AS rank, pages, n_occurrences, n_hosts FROM r WHERE rk <= 20"""
 
 HOST_ACTIVITY_SQL = _with(_PARSED, _anchored(3600)) + """,
 a AS (SELECT host, count(*) AS n_hits, min(t) AS first_t, max(t) AS last_t FROM hits GROUP BY host),
