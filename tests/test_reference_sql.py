@@ -46,10 +46,13 @@ CASES = {
     "top_behaviours": (q.top_behaviours, sql.TOP_BEHAVIOURS_SQL),
     "host_activity_summary": (q.host_activity_summary, sql.HOST_ACTIVITY_SQL),
     "behaviour_transitions": (q.behaviour_transitions, sql.BEHAVIOUR_TRANSITIONS_SQL),
+    "compact_session_store": (q.compact_session_store, sql.COMPACTED_STORE_SQL),
+    "merge_session_store": (q.merge_session_store, sql.MERGED_STORE_SQL),
+    "incremental_ingest": (q.incremental_ingest, sql.INCREMENTAL_REQUESTS_SQL),
 }
 
 # The odd tables (nulls, repeated rows and keys) for the queries most exposed to them.
-ODD_CASES = ["parse_access_log", "ingest_request_feed", "feed_quality_report", "session_pages",
+ODD_CASES = ["compact_session_store", "merge_session_store", "incremental_ingest", "parse_access_log", "ingest_request_feed", "feed_quality_report", "session_pages",
              "report_host_behaviours", "report_host_behaviours_humans", "unified_sessions", "report_sessions"]
 
 

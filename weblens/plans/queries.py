@@ -12,13 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weblens.operators import approx, behaviours, feed, ingest, sessions
+from weblens.operators import approx, behaviours, feed, ingest, loading, sessions
+from weblens.operators import store as store_ops
+from weblens.plans import jobs, reports
+from weblens.sources import sinks
 from weblens.sources.tables import read_log_lines, read_request_feed, read_table
+from weblens.sources.workspace import scratch_path
 
-ONE_HOUR = 3600
-ONE_DAY = 86_400
-THIRTY_DAYS = 30 * ONE_DAY
-REPORT_COOLDOWN_S = 385_000
+ONE_HOUR = reports.ONE_HOUR
+REPORT_COOLDOWN_S = reports.REPORT_COOLDOWN_S
 
 
 # -- shared inputs -----------------------------------------------------------
@@ -156,25 +158,23 @@ def unified_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- reports -----------------------------------------------------------------
 
 def report_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    details = log_session_details(spark, tables_dir, THIRTY_DAYS)
-    return (sessions.behaviour_cooldown(details, REPORT_COOLDOWN_S)
-            .select("host", "pages", "session_start", "n_sessions"))
+    return reports.report_sessions(read_log_lines(spark, tables_dir))
 
 
 def report_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return behaviours.host_behaviour_counts(log_sessions(spark, tables_dir))
+    return reports.report_repeats(read_log_lines(spark, tables_dir))
 
 
 def report_shared_behaviours(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return behaviours.behaviour_popularity(log_sessions(spark, tables_dir))
+    return reports.report_shared_behaviours(read_log_lines(spark, tables_dir))
 
 
 def report_host_behaviours(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return behaviours.host_behaviour_report(log_sessions(spark, tables_dir))
+    return reports.report_host_behaviours(read_log_lines(spark, tables_dir))
 
 
 def report_host_behaviours_counted(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return behaviours.host_behaviour_report(log_sessions(spark, tables_dir), with_hosts=False)
+    return reports.report_host_behaviours(read_log_lines(spark, tables_dir), with_hosts=False)
 
 
 def report_host_behaviours_humans(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -184,13 +184,27 @@ def report_host_behaviours_humans(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def report_first_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    first = sessions.first_sessions(log_hits(spark, tables_dir), ONE_DAY)
-    return first.select("host", "session_start", "pages", F.lit(0).alias("session_no"))
+    return reports.report_first_sessions(read_log_lines(spark, tables_dir))
 
 
 def report_host_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    counts = behaviours.host_behaviour_counts(log_sessions(spark, tables_dir, ONE_DAY))
-    return behaviours.host_profile(counts)
+    return reports.report_host_profiles(read_log_lines(spark, tables_dir))
+
+
+# -- sinks -------------------------------------------------------------------
+
+def write_keyed_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the per-host repeat counts as keyed text and return the written lines."""
+    folder = scratch_path(spark, "keyed-text")
+    jobs.keyed_report_lines("report_repeats", read_log_lines(spark, tables_dir)).write.text(folder)
+    return spark.read.text(folder).select(F.col("value").alias("line"))
+
+
+def write_text_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save the first sessions as JSON lines in a new run folder and return the written lines."""
+    base = scratch_path(spark, "runs")
+    folder = sinks.write_text_run(report_first_sessions(spark, tables_dir), base, suffix="first_sessions")
+    return spark.read.text(folder).select(F.col("value").alias("line"))
 
 
 def behaviour_repeat_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -247,3 +261,20 @@ def approx_gap_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_top_behaviours(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_top_behaviours(log_sessions(spark, tables_dir))
+
+
+# -- session store and incremental loading -----------------------------------
+
+def compact_session_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return store_ops.compact_session_store(read_table(spark, tables_dir, "session_store"))
+
+
+def merge_session_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    hits = log_hits(spark, tables_dir)
+    return store_ops.merge_session_store(sessions.session_pages(hits, ONE_HOUR),
+                                         read_table(spark, tables_dir, "session_store"), hits)
+
+
+def incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return loading.incremental_requests(read_log_lines(spark, tables_dir),
+                                        read_table(spark, tables_dir, "load_manifest"))

@@ -326,3 +326,33 @@ o AS (
 SELECT o.host, o.session_start, o.pages, o.occurrence_no,
   (SELECT list_sort(list(DISTINCT p.host)) FROM o p WHERE p.pages = o.pages AND p.occurrence_no <= o.occurrence_no) AS hosts_so_far
 FROM o"""
+
+_STORED = """
+usable AS (SELECT * FROM session_store WHERE pages IS NOT NULL AND len(pages) > 0),
+stored AS (
+  SELECT host, session_start, list_sort(list_distinct(pages)) AS pages, written_at FROM usable
+  QUALIFY row_number() OVER (PARTITION BY host, session_start ORDER BY written_at DESC) = 1
+)"""
+
+COMPACTED_STORE_SQL = _with(_STORED) + """
+SELECT host, session_start, pages,
+  CAST(row_number() OVER (PARTITION BY host ORDER BY session_start) AS INTEGER) AS session_no,
+  count(*) OVER (PARTITION BY host) AS n_sessions, written_at
+FROM stored"""
+
+MERGED_STORE_SQL = _with(_PARSED, _anchored(3600), _STORED) + """,
+first_hit AS (SELECT host, min(t) AS first_t FROM hits GROUP BY host),
+merged AS (
+  SELECT host, session_start, pages FROM sessions
+  UNION ALL
+  SELECT s.host, s.session_start, s.pages FROM stored s LEFT JOIN first_hit f USING (host)
+  WHERE f.first_t IS NULL OR s.session_start < f.first_t
+)
+SELECT host, session_start, pages,
+  CAST(row_number() OVER (PARTITION BY host ORDER BY session_start) AS INTEGER) AS session_no,
+  count(*) OVER (PARTITION BY host) AS n_sessions
+FROM merged"""
+
+INCREMENTAL_REQUESTS_SQL = _with(_PARSED) + f"""
+SELECT {_REQUEST_COLUMNS} FROM requests
+WHERE log_file NOT IN (SELECT log_file FROM load_manifest WHERE state = 'done')"""
