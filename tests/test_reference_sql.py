@@ -49,6 +49,8 @@ CASES = {
     "compact_session_store": (q.compact_session_store, sql.COMPACTED_STORE_SQL),
     "merge_session_store": (q.merge_session_store, sql.MERGED_STORE_SQL),
     "incremental_ingest": (q.incremental_ingest, sql.INCREMENTAL_REQUESTS_SQL),
+    "similar_host_pairs": (q.similar_host_pairs, sql.SIMILAR_HOST_PAIRS_SQL),
+    "behaviour_host_components": (q.behaviour_host_components, sql.HOST_COMPONENTS_SQL),
 }
 
 # The odd tables (nulls, repeated rows and keys) for the queries most exposed to them.

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weblens.operators import approx, behaviours, feed, ingest, loading, sessions
+from weblens.operators import approx, behaviours, feed, ingest, loading, mining, robots, sessions
 from weblens.operators import store as store_ops
 from weblens.plans import jobs, reports
 from weblens.sources import sinks
@@ -278,3 +278,30 @@ def merge_session_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 def incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loading.incremental_requests(read_log_lines(spark, tables_dir),
                                         read_table(spark, tables_dir, "load_manifest"))
+
+
+# -- mining ------------------------------------------------------------------
+
+def frequent_page_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mining.frequent_page_sets(log_sessions(spark, tables_dir), min_support=0.01)
+
+
+def page_association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mining.page_association_rules(log_sessions(spark, tables_dir), 0.01, 0.5)
+
+
+def similar_host_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mining.similar_host_pairs(log_hits(spark, tables_dir), threshold=0.6, min_paths=10)
+
+
+def behaviour_host_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mining.behaviour_host_components(log_sessions(spark, tables_dir), min_pages=2)
+
+
+def host_behaviour_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mining.host_behaviour_clusters(log_sessions(spark, tables_dir))
+
+
+def robot_host_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return robots.robot_host_classifier(read_log_lines(spark, tables_dir),
+                                        read_table(spark, tables_dir, "host_labels"))

@@ -356,3 +356,27 @@ FROM merged"""
 INCREMENTAL_REQUESTS_SQL = _with(_PARSED) + f"""
 SELECT {_REQUEST_COLUMNS} FROM requests
 WHERE log_file NOT IN (SELECT log_file FROM load_manifest WHERE state = 'done')"""
+
+SIMILAR_HOST_PAIRS_SQL = _with(_PARSED) + """,
+hp AS (SELECT DISTINCT host, path FROM hits),
+sizes AS (SELECT host, count(*) AS n FROM hp GROUP BY host HAVING count(*) >= 10),
+members AS (SELECT hp.host, hp.path, s.n FROM hp JOIN sizes s USING (host)),
+shared AS (
+  SELECT a.host AS host_a, b.host AS host_b, count(*) AS common, any_value(a.n) AS na, any_value(b.n) AS nb
+  FROM members a JOIN members b ON a.path = b.path AND a.host < b.host
+  GROUP BY a.host, b.host
+)
+SELECT host_a, host_b, common / (na + nb - common) AS jaccard FROM shared
+WHERE common / (na + nb - common) >= 0.6"""
+
+HOST_COMPONENTS_SQL = _with(_PARSED, _anchored(3600)) + """,
+ms AS (SELECT DISTINCT pages, host FROM sessions WHERE len(pages) >= 2),
+edges AS (SELECT DISTINCT a.host AS src, b.host AS dst FROM ms a JOIN ms b USING (pages)),
+reach(src, dst) AS (
+  SELECT src, dst FROM edges
+  UNION
+  SELECT r.src, e.dst FROM reach r JOIN edges e ON r.dst = e.src
+),
+nodes AS (SELECT DISTINCT host FROM sessions)
+SELECT n.host, least(n.host, coalesce(min(r.dst), n.host)) AS component
+FROM nodes n LEFT JOIN reach r ON r.src = n.host GROUP BY n.host"""
