@@ -145,3 +145,14 @@ def test_reordering_and_repeating_hits_change_nothing(spark, hits, sessions):
     doubled = hits.unionByName(hits).repartition(7)
     again = {(r.host, r.session_start): r.pages for r in S.session_pages(doubled, 3600).collect()}
     assert again == SESSIONS
+
+
+def test_single_window_operators(sessions):
+    numbered = {(r.host, r.session_start): r.session_no for r in S.session_number(sessions, base=0).collect()}
+    assert numbered[("a", 0)] == 0 and numbered[("a", 400000)] == 2
+    counted = {r.host: r.n_sessions for r in S.session_count(sessions).collect()}
+    assert counted == {"a": 3, "b": 2, "c": 3, "e": 1}
+    gaps = {(r.host, r.session_start): r.gap_s for r in S.session_gaps(sessions, first_gap="epoch").collect()}
+    assert gaps[("c", 100)] == 100 and gaps[("a", 3600)] == 3600
+    pages = {(r.host, r.session_start): r.n_pages for r in S.session_page_count(sessions).collect()}
+    assert pages[("a", 0)] == 2 and pages[("e", 5)] == 1

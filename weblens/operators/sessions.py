@@ -110,6 +110,34 @@ def idle_sessions(hits: DataFrame, idle_s: int = DEFAULT_LENGTH_S) -> DataFrame:
                  F.count(F.lit(1)).alias("n_hits")))
 
 
+def session_number(sessions: DataFrame, base: int = 1) -> DataFrame:
+    """Add ``session_no``: the session's rank by start within its host, counting from ``base``."""
+    w = Window.partitionBy("host").orderBy("session_start")
+    return sessions.withColumn("session_no", (F.row_number().over(w) - 1 + base).cast("int"))
+
+
+def session_count(sessions: DataFrame) -> DataFrame:
+    """Add ``n_sessions``: the host's total number of sessions, on every session."""
+    return sessions.withColumn("n_sessions", F.count(F.lit(1)).over(Window.partitionBy("host")))
+
+
+def session_gaps(sessions: DataFrame, first_gap: str = "null") -> DataFrame:
+    """Add ``gap_s``: seconds since the host's previous session start.
+
+    The host's first session gets null, or with ``first_gap="epoch"`` its own
+    start (the gap from time zero).
+    """
+    w = Window.partitionBy("host").orderBy("session_start")
+    default = 0 if first_gap == "epoch" else None
+    prev = F.lag("session_start", 1, default).over(w)
+    return sessions.withColumn("gap_s", F.col("session_start") - prev)
+
+
+def session_page_count(sessions: DataFrame) -> DataFrame:
+    """Add ``n_pages``: the number of distinct pages of the session."""
+    return sessions.withColumn("n_pages", F.size("pages"))
+
+
 def session_details(sessions: DataFrame) -> DataFrame:
     """Sessions with ``session_no``, ``n_sessions``, ``gap_s`` and ``n_pages``.
 
