@@ -76,7 +76,7 @@ def update_sessions(spark: SparkSession, new_hits: DataFrame, batch_id: int, sta
     (hits.withColumn("batch", F.lit(batch_id))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket", "batch").parquet(state.hits))
-    touched = hits.groupBy("bucket", "host").agg(F.min("t").alias("t_new")).checkpoint()
+    touched = hits.groupBy("bucket", "host").agg(F.min("t").alias("t_new")).cache()
     buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
     if not buckets:
         return
@@ -103,10 +103,11 @@ def update_sessions(spark: SparkSession, new_hits: DataFrame, batch_id: int, sta
     _overwrite_buckets(content, state.sessions)
     partials = content.groupBy("bucket", "pages").agg(
         F.count(F.lit(1)).alias("n_occurrences"), F.count_distinct("host").alias("n_hosts"))
-    _overwrite_buckets(partials.checkpoint(), state.partials)
+    _overwrite_buckets(partials, state.partials)
     totals = spark.read.parquet(state.partials).groupBy("pages").agg(
         F.sum("n_occurrences").alias("n_occurrences"), F.sum("n_hosts").alias("n_hosts"))
-    totals.checkpoint().write.mode("overwrite").parquet(state.popularity)
+    totals.write.mode("overwrite").parquet(state.popularity)
+    touched.unpersist()
 
 
 def feed_hits_of(events: DataFrame) -> DataFrame:
