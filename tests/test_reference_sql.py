@@ -51,6 +51,9 @@ CASES = {
     "incremental_ingest": (q.incremental_ingest, sql.INCREMENTAL_REQUESTS_SQL),
     "similar_host_pairs": (q.similar_host_pairs, sql.SIMILAR_HOST_PAIRS_SQL),
     "behaviour_host_components": (q.behaviour_host_components, sql.HOST_COMPONENTS_SQL),
+    "session_entry_exit": (q.session_entry_exit, sql.SESSION_ENTRY_EXIT_SQL),
+    "error_hotspots": (q.error_hotspots, sql.ERROR_HOTSPOTS_SQL),
+    "hourly_traffic_by_class": (q.hourly_traffic_by_class, sql.HOURLY_TRAFFIC_SQL),
 }
 
 # The odd tables (nulls, repeated rows and keys) for the queries most exposed to them.

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weblens.operators import approx, behaviours, feed, ingest, loading, mining, robots, sessions
+from weblens.operators import approx, behaviours, feed, ingest, loading, mining, robots, sessions, traffic
 from weblens.operators import store as store_ops
 from weblens.plans import jobs, reports
 from weblens.sources import sinks
@@ -305,3 +305,18 @@ def host_behaviour_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 def robot_host_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return robots.robot_host_classifier(read_log_lines(spark, tables_dir),
                                         read_table(spark, tables_dir, "host_labels"))
+
+
+# -- traffic -----------------------------------------------------------------
+
+def session_entry_exit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.session_entry_exit(sessions.sessionize(log_hits(spark, tables_dir), ONE_HOUR))
+
+
+def error_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.error_hotspots(ingest.ingest_access_log(read_log_lines(spark, tables_dir)))
+
+
+def hourly_traffic_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.hourly_traffic_by_class(ingest.ingest_access_log(read_log_lines(spark, tables_dir)),
+                                           read_table(spark, tables_dir, "host_labels"))

@@ -380,3 +380,30 @@ reach(src, dst) AS (
 nodes AS (SELECT DISTINCT host FROM sessions)
 SELECT n.host, least(n.host, coalesce(min(r.dst), n.host)) AS component
 FROM nodes n LEFT JOIN reach r ON r.src = n.host GROUP BY n.host"""
+
+SESSION_ENTRY_EXIT_SQL = _with(_PARSED, _anchored(3600)) + """,
+per_session AS (
+  SELECT host, session_start, arg_min(path, (t, path)) AS entry_path, arg_max(path, (t, path)) AS exit_path
+  FROM assigned GROUP BY host, session_start
+)
+SELECT entry_path, exit_path, count(*) AS n_sessions, count(DISTINCT host) AS n_hosts
+FROM per_session GROUP BY entry_path, exit_path"""
+
+ERROR_HOTSPOTS_SQL = _with(_PARSED) + """
+SELECT path, DATE '1970-01-01' + CAST(floor(epoch(ts) / 86400) AS INTEGER) AS day,
+  count(*) FILTER (WHERE status < 500) AS n_client_errors,
+  count(*) FILTER (WHERE status >= 500) AS n_server_errors,
+  count(DISTINCT host) AS n_hosts
+FROM requests WHERE status BETWEEN 400 AND 599 GROUP BY 1, 2"""
+
+HOURLY_TRAFFIC_SQL = _with(_PARSED) + """,
+labels AS (SELECT host, arg_max(is_robot, labeled_at) AS is_robot FROM host_labels GROUP BY host),
+tagged AS (
+  SELECT CAST(floor((CAST(epoch(r.ts) AS BIGINT) % 86400) / 3600) AS INTEGER) AS hour,
+    CASE WHEN l.is_robot = 1 THEN 'robot' WHEN l.is_robot = 0 THEN 'person' ELSE 'unlabelled' END AS host_class,
+    r.host, r.status
+  FROM requests r LEFT JOIN labels l USING (host)
+)
+SELECT hour, host_class, count(*) AS n_requests, count(*) FILTER (WHERE status = 200) AS n_hits,
+  count(DISTINCT host) AS n_hosts
+FROM tagged GROUP BY hour, host_class"""
