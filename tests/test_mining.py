@@ -96,3 +96,13 @@ def test_robot_classifier_on_held_out_hosts(spark, data_root):
     neg = [r for r in scored if r.label == 0]
     balanced = (sum(r.is_robot == 1 for r in pos) / len(pos) + sum(r.is_robot == 0 for r in neg) / len(neg)) / 2
     assert balanced >= 0.85, balanced
+
+
+def test_classifier_with_one_labelled_class_falls_back_to_rules(spark, sf001):
+    lines = read_log_lines(spark, sf001)
+    features = robots.host_features(lines)
+    people = read_table(spark, sf001, "host_labels").where("is_robot = 0")
+    scored = {r.host: r for r in robots.score_hosts(robots.train_robot_model(features, people), features).collect()}
+    assert all(0.0 <= r.p_robot <= 1.0 for r in scored.values())
+    crawlers = [h for h in scored if "crawl" in h or "spider" in h]
+    assert crawlers and all(scored[h].is_robot == 1 for h in crawlers)
