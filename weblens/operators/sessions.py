@@ -55,17 +55,39 @@ def _start_buckets(starts: DataFrame, length_s: int) -> DataFrame:
                          F.explode(F.array_distinct(F.array(first, last))).alias("bucket"))
 
 
-def sessionize(hits: DataFrame, length_s: int = DEFAULT_LENGTH_S) -> DataFrame:
-    """Every hit with the start of the anchored session it belongs to."""
-    buckets = _start_buckets(session_starts(hits, length_s), length_s)
+def assign_sessions(rows: DataFrame, starts: DataFrame, length_s: int = DEFAULT_LENGTH_S) -> DataFrame:
+    """Rows ``(host, t, ...)`` with the start of the anchored session holding ``t``.
+
+    ``starts`` are session starts of the same hosts (``session_starts``).
+    The join key is ``(host, bucket)``, with at most two candidate starts per
+    row.
+    """
+    buckets = _start_buckets(starts, length_s)
     t = F.col("t")
     start = F.col("session_start")
-    return (hits.withColumn("bucket", time_bucket(t, length_s))
+    return (rows.withColumn("bucket", time_bucket(t, length_s))
             .join(buckets, ["host", "bucket"])
             .where((t >= start) & (t < start + F.lit(length_s)))
             .drop("bucket"))
 
 
+def sessionize(hits: DataFrame, length_s: int = DEFAULT_LENGTH_S) -> DataFrame:
+    """Every hit with the start of the anchored session it belongs to."""
+    return assign_sessions(hits, session_starts(hits, length_s), length_s)
+
+
+def sessionize_counted(hits: DataFrame, counts: dict, length_s: int = DEFAULT_LENGTH_S) -> DataFrame:
+    """Distinct ``(host, t, path)`` with named hit counts and their session start.
+
+    ``counts`` maps an output name to a condition over hit columns; identical
+    hits are counted map-side first, so repeated requests of a busy host reach
+    the join as one row per second and path.
+    """
+    combined = hits.groupBy("host", "t", "path").agg(
+        *[F.count(F.when(cond, 1)).alias(name) for name, cond in counts.items()])
+    return assign_sessions(combined, session_starts(combined, length_s), length_s)
+
+
 def session_pages(hits: DataFrame, length_s: int = DEFAULT_LENGTH_S) -> DataFrame:
     """One row per anchored session: ``(host, session_start, pages)``.
 

@@ -16,7 +16,8 @@ from weblens.functions.parsing import epoch_seconds, utc_day
 def session_entry_exit(assigned: DataFrame) -> DataFrame:
     """Per (entry path, exit path): sessions and distinct hosts.
 
-    ``assigned`` is hits with their ``session_start`` (``sessionize``).  The
+    ``assigned`` is hits, or distinct hits, with their ``session_start``
+    (``sessionize`` or ``sessionize_counted``).  The
     entry path is the path of the session's first hit (the smallest path when
     several share that second); the exit path that of its last hit (the
     largest path on a tie).

@@ -147,12 +147,13 @@ def behaviour_cooldown(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unified_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    hits = all_hits(spark, tables_dir)
-    assigned = sessions.sessionize(hits, ONE_HOUR)
+    source = F.col("source")
+    assigned = sessions.sessionize_counted(
+        all_hits(spark, tables_dir), {"n_log": source == "log", "n_feed": source == "feed"}, ONE_HOUR)
     return assigned.groupBy("host", "session_start").agg(
         F.array_sort(F.collect_set("path")).alias("pages"),
-        F.count(F.when(F.col("source") == "log", 1)).alias("n_log_hits"),
-        F.count(F.when(F.col("source") == "feed", 1)).alias("n_feed_hits"))
+        F.sum("n_log").alias("n_log_hits"),
+        F.sum("n_feed").alias("n_feed_hits"))
 
 
 # -- reports -----------------------------------------------------------------
@@ -310,7 +311,8 @@ def robot_host_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- traffic -----------------------------------------------------------------
 
 def session_entry_exit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return traffic.session_entry_exit(sessions.sessionize(log_hits(spark, tables_dir), ONE_HOUR))
+    assigned = sessions.sessionize_counted(log_hits(spark, tables_dir), {"n": F.lit(True)}, ONE_HOUR)
+    return traffic.session_entry_exit(assigned)
 
 
 def error_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
