@@ -156,3 +156,23 @@ def test_single_window_operators(sessions):
     assert gaps[("c", 100)] == 100 and gaps[("a", 3600)] == 3600
     pages = {(r.host, r.session_start): r.n_pages for r in S.session_page_count(sessions).collect()}
     assert pages[("a", 0)] == 2 and pages[("e", 5)] == 1
+
+
+def test_novel_sessions_match_a_greedy_walk(spark, sf001):
+    from collections import defaultdict
+
+    from weblens.plans import queries
+
+    sessions = queries.log_sessions(spark, sf001).collect()
+    by_host = defaultdict(list)
+    for r in sessions:
+        by_host[r.host].append((r.session_start, r.pages))
+    want = set()
+    for host, rows in by_host.items():
+        seen = set()
+        for i, (start, pages) in enumerate(sorted(rows)):
+            if i == 0 or not seen.intersection(pages):
+                want.add((host, start))
+                seen.update(pages)
+    got = {(r.host, r.session_start) for r in queries.novel_sessions(spark, sf001).collect()}
+    assert got == want

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 # LF, VT, FF).  Other characters, the non-breaking space included, stay inside
 # a field.
 TOKEN_PATTERN = r"[^ \t\r\n\x0B\f]+"
+WHITE_SPACE = " \t\r\n\x0b\f"
+WHITE_SPACE_RUN = r"[ \t\r\n\x0B\f]+"
 
 # English month abbreviations in calendar order; matched in any case.
 MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
@@ -32,8 +34,15 @@ REQUEST_FIELDS = ["host", "ts", "utc_offset", "method", "path", "protocol", "sta
 
 
 def tokens(value: Column) -> Column:
-    """Split a line into its white-space separated fields."""
-    return F.regexp_extract_all(value, F.lit(TOKEN_PATTERN), 0)
+    """Split a line into its white-space separated fields.
+
+    The ends are trimmed character-wise and the rest split on white-space
+    runs, which is cheaper than extracting every field match; a line of
+    nothing but white space has no fields.
+    """
+    trimmed = F.trim(value, F.lit(WHITE_SPACE))
+    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(
+        F.split(trimmed, WHITE_SPACE_RUN))
 
 
 def token(toks: Column, i: int) -> Column:
