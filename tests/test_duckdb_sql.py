@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns exactly the rows DuckDB returns for it."""
+"""Every query with DuckDB SQL returns exactly the rows DuckDB returns for it."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import pytest
 
 from compare import diff, duck_rows, duckdb_over, spark_rows
 from weblens.plans import queries as q
-from weblens.plans import reference_sql as sql
+from weblens.plans import duckdb_sql as sql
 
 CASES = {
     "parse_access_log": (q.parse_access_log, sql.PARSED_REQUESTS_SQL),
@@ -72,14 +72,14 @@ def duck_odd(odd_tables):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, duck, sf001, name):
+def test_matches_duckdb_sql(spark, duck, sf001, name):
     query, reference = CASES[name]
     problem = diff(spark_rows(query(spark, sf001)), duck_rows(duck, reference))
     assert not problem, problem
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
-def test_matches_reference_sql_on_odd_rows(spark, duck_odd, odd_tables, name):
+def test_matches_duckdb_sql_on_odd_rows(spark, duck_odd, odd_tables, name):
     query, reference = CASES[name]
     problem = diff(spark_rows(query(spark, odd_tables)), duck_rows(duck_odd, reference))
     assert not problem, problem

@@ -1,4 +1,4 @@
-"""Reference SQL for the queries, for DuckDB over the same tables.
+"""The queries written as DuckDB SQL over the same tables.
 
 Each constant is a complete query that reads the tables as views named
 ``log_lines``, ``request_feed``, ``host_labels``... and returns the rows the
