@@ -4,14 +4,15 @@ Each micro-batch (in ``foreachBatch``):
 
 1. reduces the batch to feed events no earlier batch delivered (see
    ``weblens.streaming.ingest.new_feed_events``) and turns them into hits;
-2. stores those hits in a hits table partitioned by ``(bucket, batch)``,
-   where ``bucket`` is a hash of the host, replacing only this batch's
-   partitions;
+2. stores those hits in a hits table partitioned by ``(bucket, day, batch)``,
+   where ``bucket`` is a hash of the host and ``day`` the UTC day of the hit,
+   replacing only this batch's partitions;
 3. for every host with new hits, finds its last stored session starting at
    or before its earliest new hit.  Sessions before that one cannot change -
    anchors and idle boundaries only depend on earlier hits - so only the
-   host's hits from that start on are sessionized again.  Late hits, days
-   late if need be, can thus move every later session of their host;
+   host's hits from that start on are sessionized again, and only the days
+   of the hits table from there on are read.  Late hits, days late if need
+   be, can thus move every later session of their host;
 4. rewrites the touched buckets of the sessions table, and of a table of
    per-bucket page-set counts, from which the running popularity counts are
    re-summed.  A host lives in one bucket, so distinct-host counts add up
@@ -72,10 +73,12 @@ class SessionState:
 def update_sessions(spark: SparkSession, new_hits: DataFrame, batch_id: int, state: SessionState,
                     sessionize: Callable[[DataFrame], DataFrame], n_buckets: int) -> None:
     """Fold one batch of hits ``(host, t, path)`` into the session tables."""
-    hits = new_hits.select("host", "t", "path").withColumn("bucket", host_bucket(n_buckets))
+    hits = (new_hits.select("host", "t", "path")
+            .withColumn("bucket", host_bucket(n_buckets))
+            .withColumn("day", F.floor(F.col("t") / F.lit(86_400)).cast("int")))
     (hits.withColumn("batch", F.lit(batch_id))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket", "batch").parquet(state.hits))
+     .partitionBy("bucket", "day", "batch").parquet(state.hits))
     touched = hits.groupBy("bucket", "host").agg(F.min("t").alias("t_new")).cache()
     buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
     if not buckets:
@@ -93,9 +96,14 @@ def update_sessions(spark: SparkSession, new_hits: DataFrame, batch_id: int, sta
                           ["bucket", "host"], "left")
         kept = (marked.where(F.col("touched").isNull() | (F.col("session_start") < F.col("s0")))
                 .drop("s0", "touched"))
-    stored = spark.read.parquet(state.hits).where(F.col("bucket").isin(buckets))
-    again = (stored.join(redo.select("bucket", "host", "s0"), ["bucket", "host"])
-             .where(F.col("s0").isNull() | (F.col("t") >= F.col("s0")))
+    # Hits needed start at the kept session start, or at the earliest new hit when the
+    # host has no session before it; older days of the hits table are not read.
+    redo = redo.withColumn("lb", F.coalesce("s0", "t_new")).cache()
+    first_day = redo.agg(F.min(F.floor(F.col("lb") / F.lit(86_400)))).first()[0]
+    stored = spark.read.parquet(state.hits).where(
+        F.col("bucket").isin(buckets) & (F.col("day") >= F.lit(int(first_day))))
+    again = (stored.join(redo.select("bucket", "host", "lb"), ["bucket", "host"])
+             .where(F.col("t") >= F.col("lb"))
              .select("host", "t", "path"))
     fresh = sessionize(again).withColumn("bucket", host_bucket(n_buckets))
     content = fresh if kept is None else kept.select(*fresh.columns).unionByName(fresh)
@@ -108,6 +116,7 @@ def update_sessions(spark: SparkSession, new_hits: DataFrame, batch_id: int, sta
         F.sum("n_occurrences").alias("n_occurrences"), F.sum("n_hosts").alias("n_hosts"))
     totals.write.mode("overwrite").parquet(state.popularity)
     touched.unpersist()
+    redo.unpersist()
 
 
 def feed_hits_of(events: DataFrame) -> DataFrame:
