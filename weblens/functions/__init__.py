@@ -4,7 +4,6 @@ from weblens.functions.chains import chain_starts, first_index_from
 from weblens.functions.parsing import (
     MONTHS,
     REQUEST_FIELDS,
-    TOKEN_PATTERN,
     epoch_seconds,
     offset_seconds,
     with_request_fields,
@@ -17,7 +16,6 @@ from weblens.functions.parsing import (
 __all__ = [
     "MONTHS",
     "REQUEST_FIELDS",
-    "TOKEN_PATTERN",
     "chain_starts",
     "epoch_seconds",
     "first_index_from",

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 # A field is a run of characters other than ASCII white space (space, tab, CR,
 # LF, VT, FF).  Other characters, the non-breaking space included, stay inside
 # a field.
-TOKEN_PATTERN = r"[^ \t\r\n\x0B\f]+"
 WHITE_SPACE = " \t\r\n\x0b\f"
 WHITE_SPACE_RUN = r"[ \t\r\n\x0B\f]+"
 

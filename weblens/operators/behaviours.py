@@ -24,11 +24,6 @@ def host_behaviour_counts(sessions: DataFrame) -> DataFrame:
     return sessions.groupBy("host", "pages").agg(F.count(F.lit(1)).alias("n_repeats"))
 
 
-def host_session_totals(sessions: DataFrame) -> DataFrame:
-    """Per host: its number of sessions."""
-    return sessions.groupBy("host").agg(F.count(F.lit(1)).alias("n_sessions"))
-
-
 def behaviour_popularity(sessions: DataFrame) -> DataFrame:
     """Per page set: sessions showing it and the sorted distinct hosts that showed it."""
     per_host = host_behaviour_counts(sessions)

@@ -16,7 +16,6 @@ from weblens.functions.parsing import REQUEST_FIELDS, epoch_seconds, offset_seco
 
 REQUEST_COLUMNS = ["line_id", *REQUEST_FIELDS]
 QUARANTINE_COLUMNS = ["line_id", "log_file", "line_no", "value"]
-HIT_COLUMNS = ["line_id", "host", "t", "path"]
 REQUIRED_FIELDS = ["host", "ts", "path", "status"]
 
 

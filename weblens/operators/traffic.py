@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weblens.functions.parsing import epoch_seconds, utc_day
+from weblens.operators.robots import latest_labels
 
 
 def session_entry_exit(assigned: DataFrame) -> DataFrame:
@@ -54,7 +55,7 @@ def hourly_traffic_by_class(requests: DataFrame, labels: DataFrame) -> DataFrame
     A host's class comes from its latest label: ``robot`` (1), ``person``
     (0) or ``unlabelled``.
     """
-    latest = labels.groupBy("host").agg(F.max_by("is_robot", "labeled_at").alias("is_robot"))
+    latest = latest_labels(labels, "is_robot")
     klass = (F.when(F.col("is_robot") == 1, F.lit("robot"))
              .when(F.col("is_robot") == 0, F.lit("person")).otherwise(F.lit("unlabelled")))
     hour = (F.pmod(epoch_seconds(F.col("ts")), F.lit(86_400)) / F.lit(3600)).cast("int")

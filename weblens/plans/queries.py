@@ -49,11 +49,6 @@ def all_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
                              ingested_feed(spark, tables_dir))
 
 
-def latest_labels(labels: DataFrame) -> DataFrame:
-    """Each host's ``is_robot`` from its most recent label."""
-    return labels.groupBy("host").agg(F.max_by("is_robot", "labeled_at").alias("is_robot"))
-
-
 # -- ingest ------------------------------------------------------------------
 
 def parse_access_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -179,8 +174,9 @@ def report_host_behaviours_counted(spark: SparkSession, tables_dir: str) -> Data
 
 
 def report_host_behaviours_humans(spark: SparkSession, tables_dir: str) -> DataFrame:
-    robots = latest_labels(read_table(spark, tables_dir, "host_labels")).where(F.col("is_robot") == 1)
-    hits = log_hits(spark, tables_dir).join(robots.select("host"), "host", "left_anti")
+    labelled = robots.latest_labels(read_table(spark, tables_dir, "host_labels"), "is_robot")
+    hits = log_hits(spark, tables_dir).join(
+        labelled.where(F.col("is_robot") == 1).select("host"), "host", "left_anti")
     return behaviours.host_behaviour_report(sessions.session_pages(hits, ONE_HOUR))
 
 
