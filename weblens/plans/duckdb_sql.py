@@ -407,3 +407,28 @@ tagged AS (
 SELECT hour, host_class, count(*) AS n_requests, count(*) FILTER (WHERE status = 200) AS n_hits,
   count(DISTINCT host) AS n_hosts
 FROM tagged GROUP BY hour, host_class"""
+
+_FEED_HITS = """
+feed_hits AS (
+  SELECT event_id AS line_id, host, CAST(floor(epoch(ts)) AS BIGINT) AS t, path FROM feed_rows WHERE status = 200
+)"""
+
+FEED_SESSIONS_SQL = _with(_FEED_ROWS, _FEED_HITS, _anchored(3600, "feed_hits")) + """
+SELECT host, session_start, pages FROM sessions"""
+
+FEED_POPULARITY_SQL = _with(_FEED_ROWS, _FEED_HITS, _anchored(3600, "feed_hits")) + """
+SELECT pages, count(*) AS n_occurrences, count(DISTINCT host) AS n_hosts FROM sessions GROUP BY pages"""
+
+FEED_IDLE_SESSIONS_SQL = _with(_FEED_ROWS, _FEED_HITS) + """,
+secs AS (SELECT DISTINCT host, t FROM feed_hits),
+marks AS (
+  SELECT host, t, CASE WHEN lag(t) OVER (PARTITION BY host ORDER BY t) IS NULL
+                         OR t - lag(t) OVER (PARTITION BY host ORDER BY t) >= 3600 THEN t END AS opens
+  FROM secs
+),
+starts AS (
+  SELECT host, t, max(opens) OVER (PARTITION BY host ORDER BY t ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_start
+  FROM marks
+)
+SELECT h.host, s.session_start, max(h.t) AS last_t, list_sort(list(DISTINCT h.path)) AS pages, count(*) AS n_hits
+FROM feed_hits h JOIN starts s USING (host, t) GROUP BY h.host, s.session_start"""
