@@ -85,12 +85,17 @@ def similar_host_pairs(hits: DataFrame, threshold: float = 0.6, min_paths: int =
                          & (F.col("a.n") >= F.col("b.n") * F.lit(threshold)))
                   .select(F.col("a.host").alias("host_a"), F.col("b.host").alias("host_b"))
                   .distinct())
-    sets = members.groupBy("host").agg(F.collect_set("path").alias("paths"))
-    sa = sets.select(F.col("host").alias("host_a"), F.col("paths").alias("pa"))
-    sb = sets.select(F.col("host").alias("host_b"), F.col("paths").alias("pb"))
-    scored = candidates.join(sa, "host_a").join(sb, "host_b").select(
-        "host_a", "host_b",
-        (F.size(F.array_intersect("pa", "pb")) / F.size(F.array_union("pa", "pb"))).alias("jaccard"))
+    # Verify row by row: count the paths each candidate pair shares, no path arrays.
+    sizes = members.select("host", "n").distinct()
+    paths_a = members.select(F.col("host").alias("host_a"), "path")
+    paths_b = members.select(F.col("host").alias("host_b"), "path")
+    shared = (candidates.join(paths_a, "host_a").join(paths_b, ["host_b", "path"])
+              .groupBy("host_a", "host_b").agg(F.count(F.lit(1)).alias("common")))
+    scored = (shared
+              .join(sizes.select(F.col("host").alias("host_a"), F.col("n").alias("na")), "host_a")
+              .join(sizes.select(F.col("host").alias("host_b"), F.col("n").alias("nb")), "host_b")
+              .select("host_a", "host_b",
+                      (F.col("common") / (F.col("na") + F.col("nb") - F.col("common"))).alias("jaccard")))
     return scored.where(F.col("jaccard") >= F.lit(threshold))
 
 
@@ -110,17 +115,18 @@ def shared_behaviour_edges(sessions: DataFrame, min_pages: int = 2) -> DataFrame
     return star.unionByName(star.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, component)``: the smallest node reachable from each node.
 
     Min-label propagation: each round every node takes the smallest label
     among itself and its neighbours, then jumps to its label's label.  The
-    loop ends when a round changes nothing.
+    loop ends when a round changes nothing, which always happens because
+    labels only decrease.
     """
     spark = nodes.sparkSession
     checkpoint_dir(spark)
     labels = nodes.select(F.col("node"), F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offers = edges.join(labels, edges.src == labels.node).select(
             F.col("dst").alias("node"), F.col("label"))
         best = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))

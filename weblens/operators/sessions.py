@@ -180,18 +180,16 @@ def session_details(sessions: DataFrame) -> DataFrame:
 def first_sessions(hits: DataFrame, length_s: int = 86_400) -> DataFrame:
     """Each host's first anchored session: ``(host, session_start, pages)``.
 
-    Hits are first reduced to each path's earliest time per host, so the
-    per-host step holds one entry per distinct path.
+    Hits are first reduced to each path's earliest time per host; a window
+    over those rows puts the host's first hit on each of them, so only the
+    paths of the first session are ever gathered into one row.
     """
     first_seen = hits.groupBy("host", "path").agg(F.min("t").alias("first_t"))
-    per_host = first_seen.groupBy("host").agg(
-        F.min("first_t").alias("session_start"),
-        F.collect_list(F.struct("first_t", "path")).alias("paths"))
-    end = F.col("session_start") + F.lit(length_s)
-    return per_host.select(
-        "host", "session_start",
-        F.array_sort(F.transform(F.filter("paths", lambda p: p["first_t"] < end),
-                                 lambda p: p["path"])).alias("pages"))
+    with_start = first_seen.withColumn(
+        "session_start", F.min("first_t").over(Window.partitionBy("host")))
+    return (with_start.where(F.col("first_t") < F.col("session_start") + F.lit(length_s))
+            .groupBy("host", "session_start")
+            .agg(F.array_sort(F.collect_list("path")).alias("pages")))
 
 
 def host_timeline(hits: DataFrame) -> DataFrame:
