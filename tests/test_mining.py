@@ -106,3 +106,14 @@ def test_classifier_with_one_labelled_class_falls_back_to_rules(spark, sf001):
     assert all(0.0 <= r.p_robot <= 1.0 for r in scored.values())
     crawlers = [h for h in scored if "crawl" in h or "spider" in h]
     assert crawlers and all(scored[h].is_robot == 1 for h in crawlers)
+
+
+def test_clusters_group_hosts_with_the_same_behaviour(spark):
+    # Made-up sessions: two families of hosts with disjoint page sets.
+    rows = [(f"a{i}", j, ["/news", "/sport", "/img/a.gif"]) for i in range(6) for j in range(3)]
+    rows += [(f"b{i}", j, ["/shop", "/cart", "/pay"]) for i in range(6) for j in range(2)]
+    sessions = spark.createDataFrame(rows, "host string, session_start bigint, pages array<string>")
+    got = {r.host: (r.cluster, r.n_sessions) for r in mining.host_behaviour_clusters(sessions, k=2).collect()}
+    assert len(got) == 12
+    assert len({got[f"a{i}"][0] for i in range(6)}) == 1 and len({got[f"b{i}"][0] for i in range(6)}) == 1
+    assert got["a0"][0] != got["b0"][0] and got["a0"][1] == 3 and got["b0"][1] == 2

@@ -17,8 +17,8 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.ml.fpm import FPGrowth
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -158,21 +158,39 @@ def behaviour_host_components(sessions: DataFrame, min_pages: int = 2) -> DataFr
 
 
 def host_behaviour_clusters(sessions: DataFrame, k: int = 8, seed: int = 7,
-                            num_features: int = 1 << 14) -> DataFrame:
+                            num_features: int = 1024) -> DataFrame:
     """Cluster hosts by what their sessions contain.
 
     A host is described by the paths of its sessions, each weighted by the
-    number of its sessions containing it, plus one token per distinct page set
-    it shows.  The hashed counts are IDF-weighted and L2-normalised, and
-    k-means groups the hosts.  Returns ``(host, cluster, n_sessions)``.
+    number of its sessions containing it, plus one token per page set it
+    shows.  Tokens are hashed into ``num_features`` slots and weighted by
+    inverse document frequency over hosts; only then are a host's slots
+    gathered (at most ``num_features`` of them) into an L2-normalised vector,
+    and k-means groups the hosts.  Returns ``(host, cluster, n_sessions)``.
     """
     tokens = sessions.select(
         "host",
-        F.concat(F.col("pages"), F.array(F.concat(F.lit("set:"), F.array_join("pages", " ")))).alias("t"))
-    docs = tokens.groupBy("host").agg(
-        F.flatten(F.collect_list("t")).alias("tokens"), F.count(F.lit(1)).alias("n_sessions"))
-    tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features).transform(docs)
-    weighted = IDF(inputCol="tf", outputCol="tfidf").fit(tf).transform(tf)
-    features = Normalizer(inputCol="tfidf", outputCol="features").transform(weighted)
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(features)
-    return model.transform(features).select("host", F.col("cluster").cast("int"), "n_sessions")
+        F.explode(F.concat(F.col("pages"),
+                           F.array(F.concat(F.lit("set:"), F.array_join("pages", " "))))).alias("token"))
+    slot = F.pmod(F.xxhash64("token"), F.lit(num_features)).cast("int")
+    weights = tokens.groupBy("host", slot.alias("slot")).agg(F.count(F.lit(1)).alias("tf"))
+    n_hosts = sessions.select("host").distinct().count()
+    idf = weights.groupBy("slot").agg(
+        F.log((F.lit(n_hosts) + 1) / (F.count(F.lit(1)) + 1)).alias("idf"))
+    weighted = weights.join(idf, "slot").select("host", "slot", (F.col("tf") * F.col("idf")).alias("w"))
+    per_host = weighted.groupBy("host").agg(
+        F.array_sort(F.collect_list(F.struct("slot", "w"))).alias("e"))
+    # Dense vector in one pass: zeros up to each occupied slot, then its weight.
+    previous = F.concat(F.array(F.lit(-1)), F.transform(F.slice("e", 1, F.size("e") - 1), lambda x: x["slot"]))
+    runs = F.zip_with("e", previous, lambda x, p: F.concat(
+        F.array_repeat(F.lit(0.0), x["slot"] - p - 1), F.array(x["w"].cast("double"))))
+    tail = F.array_repeat(F.lit(0.0), F.lit(num_features - 1) - F.element_at("e", -1)["slot"])
+    dense = F.concat(F.flatten(runs), tail)
+    norm = F.sqrt(F.aggregate(F.col("v"), F.lit(0.0), lambda acc, x: acc + x * x))
+    vectors = per_host.select("host", dense.alias("v")).select(
+        "host", array_to_vector(F.transform("v", lambda x: F.when(norm > 0, x / norm).otherwise(x)))
+        .alias("features")).cache()
+    counts = sessions.groupBy("host").agg(F.count(F.lit(1)).alias("n_sessions"))
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
+    clusters = model.transform(vectors).select("host", F.col("cluster").cast("int"))
+    return clusters.join(counts, "host")
