@@ -1,9 +1,10 @@
-"""Column expressions that read Common Log Format lines.
+"""Reading Common Log Format lines with Spark's own functions.
 
-Everything here is a plain ``Column`` built from Spark's own functions, so a
-parse runs inside whole-stage code generation and never leaves the JVM.  The
-expressions are independent of the session time zone: wall-clock times are
-read as UTC explicitly.
+The helpers return plain ``Column`` expressions, and ``with_request_fields``
+stages them into a DataFrame transformation, so a parse runs inside
+whole-stage code generation and never leaves the JVM.  Everything is
+independent of the session time zone: wall-clock times are read as UTC
+explicitly.
 """
 
 from __future__ import annotations

@@ -1,8 +1,9 @@
 """From raw log lines to typed requests and hits.
 
-Parsing is one projection of column expressions (see
-``weblens.functions.parsing``): no Python runs per line, and the parse fuses
-with the scan and the filters that follow it into one code-generated stage.
+Parsing is a few staged projections of column expressions (see
+``weblens.functions.parsing``): no Python runs per line, each line is
+tokenized once, and the parse fuses with the scan and the filters that follow
+it into one code-generated stage.
 Lines that cannot be read give nulls rather than errors; ``drop_malformed``
 removes them, and the ingest job sets them aside in a quarantine table.
 """
