@@ -76,3 +76,23 @@ def test_no_python_in_plans(spark, sf001, name):
 def test_filters_reach_the_feed_scan(spark, sf001):
     plan = queries.ingest_request_feed(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema" in plan
+
+
+# Upper bounds on shuffles per query (static plan), so a change cannot add exchanges unnoticed.
+MAX_EXCHANGES = {
+    "session_pages": 3, "sessionize": 2, "sessionize_idle": 2, "session_details": 4,
+    "report_sessions": 4, "report_repeats": 4, "report_shared_behaviours": 5,
+    "report_host_behaviours": 9, "report_first_sessions": 2, "report_host_profiles": 5,
+}
+
+
+@pytest.mark.parametrize("name", sorted(MAX_EXCHANGES))
+def test_exchange_counts(spark, sf001, name):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(getattr(queries, name)(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    shuffles = len(re.findall(r"Exchange (hashpartitioning|rangepartitioning|SinglePartition)", plan))
+    assert shuffles <= MAX_EXCHANGES[name], plan
+    assert plan.count("FileScan") <= 2
