@@ -54,6 +54,7 @@ CASES = {
     "session_entry_exit": (q.session_entry_exit, sql.SESSION_ENTRY_EXIT_SQL),
     "error_hotspots": (q.error_hotspots, sql.ERROR_HOTSPOTS_SQL),
     "hourly_traffic_by_class": (q.hourly_traffic_by_class, sql.HOURLY_TRAFFIC_SQL),
+    "session_length_stats": (q.session_length_stats, sql.SESSION_LENGTH_STATS_SQL),
 }
 
 # The odd tables (nulls, repeated rows and keys) for the queries most exposed to them.

@@ -65,3 +65,23 @@ def hourly_traffic_by_class(requests: DataFrame, labels: DataFrame) -> DataFrame
         F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("ok"), 1)).alias("h"))
     return per_host.groupBy("hour", "host_class").agg(
         F.sum("n").alias("n_requests"), F.sum("h").alias("n_hits"), F.count(F.lit(1)).alias("n_hosts"))
+
+
+def session_length_stats(assigned: DataFrame) -> DataFrame:
+    """Per host: how long its sessions last and how many hits they hold.
+
+    ``assigned`` is distinct hits with a hit count ``n`` and their
+    ``session_start`` (``sessionize_counted``).  A session's duration is its
+    last hit minus its start (its first hit); an anchored session lasts less
+    than its length by construction.  Returns ``n_sessions``,
+    ``mean_duration_s``, ``max_duration_s``, ``mean_hits`` and
+    ``single_hit_sessions``.
+    """
+    per_session = assigned.groupBy("host", "session_start").agg(
+        (F.max("t") - F.col("session_start")).alias("duration_s"), F.sum("n").alias("hits"))
+    return per_session.groupBy("host").agg(
+        F.count(F.lit(1)).alias("n_sessions"),
+        F.avg("duration_s").alias("mean_duration_s"),
+        F.max("duration_s").alias("max_duration_s"),
+        F.avg("hits").alias("mean_hits"),
+        F.count(F.when(F.col("hits") == 1, 1)).alias("single_hit_sessions"))

@@ -432,3 +432,12 @@ starts AS (
 )
 SELECT h.host, s.session_start, max(h.t) AS last_t, list_sort(list(DISTINCT h.path)) AS pages, count(*) AS n_hits
 FROM feed_hits h JOIN starts s USING (host, t) GROUP BY h.host, s.session_start"""
+
+SESSION_LENGTH_STATS_SQL = _with(_PARSED, _anchored(3600)) + """,
+per_session AS (
+  SELECT host, session_start, max(t) - session_start AS duration_s, count(*) AS hits
+  FROM assigned GROUP BY host, session_start
+)
+SELECT host, count(*) AS n_sessions, avg(duration_s) AS mean_duration_s, max(duration_s) AS max_duration_s,
+  avg(hits) AS mean_hits, count(*) FILTER (WHERE hits = 1) AS single_hit_sessions
+FROM per_session GROUP BY host"""

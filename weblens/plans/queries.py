@@ -318,3 +318,8 @@ def error_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hourly_traffic_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.hourly_traffic_by_class(ingest.ingest_access_log(read_log_lines(spark, tables_dir)),
                                            read_table(spark, tables_dir, "host_labels"))
+
+
+def session_length_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    assigned = sessions.sessionize_counted(log_hits(spark, tables_dir), {"n": F.lit(True)}, ONE_HOUR)
+    return traffic.session_length_stats(assigned)
