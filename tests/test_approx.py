@@ -12,7 +12,9 @@ from weblens.plans import queries
 
 @pytest.fixture(scope="module")
 def sessions(spark, sf001):
-    return queries.log_sessions(spark, sf001).cache()
+    cached = queries.log_sessions(spark, sf001).cache()
+    yield cached
+    cached.unpersist()
 
 
 def test_distinct_hosts_per_day(spark, sf001):

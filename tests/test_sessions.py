@@ -36,7 +36,9 @@ def hits(spark):
 
 @pytest.fixture(scope="module")
 def sessions(hits):
-    return S.session_pages(hits, 3600).cache()
+    cached = S.session_pages(hits, 3600).cache()
+    yield cached
+    cached.unpersist()
 
 
 def test_session_pages(sessions):

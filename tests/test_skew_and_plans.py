@@ -26,7 +26,7 @@ def skewed_hits(spark):
         (F.lit(BASE) + F.when(hot, (F.col("id") * 7) % (SPAN // 4))
          .otherwise((F.col("id") * 7919) % SPAN)).alias("t"),
         F.concat(F.lit("/p"), (F.col("id") % 53).cast("string")).alias("path"),
-    ).cache()
+    )
 
 
 def walk(times, length_s):

@@ -189,7 +189,9 @@ def host_behaviour_clusters(sessions: DataFrame, k: int = 8, seed: int = 7,
     norm = F.sqrt(F.aggregate(F.col("v"), F.lit(0.0), lambda acc, x: acc + x * x))
     vectors = per_host.select("host", dense.alias("v")).select(
         "host", array_to_vector(F.transform("v", lambda x: F.when(norm > 0, x / norm).otherwise(x)))
-        .alias("features")).cache()
+        .alias("features"))
+    checkpoint_dir(sessions.sparkSession)
+    vectors = vectors.checkpoint()
     counts = sessions.groupBy("host").agg(F.count(F.lit(1)).alias("n_sessions"))
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
     clusters = model.transform(vectors).select("host", F.col("cluster").cast("int"))

@@ -82,6 +82,7 @@ def update_sessions(spark: SparkSession, new_hits: DataFrame, batch_id: int, sta
     touched = hits.groupBy("bucket", "host").agg(F.min("t").alias("t_new")).cache()
     buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
     if not buckets:
+        touched.unpersist()
         return
     old = _read_or_none(spark, state.sessions, buckets)
     if old is None:
