@@ -8,6 +8,9 @@
     python -m weblens compact_store STORE
     python -m weblens merge_store LINES_TABLE STORE
     python -m weblens incremental_ingest LINES_TABLE MANIFEST OUT RUN_ID
+    python -m weblens stream_lines SOURCE OUT CHECKPOINT   keep ingesting arriving log-line files
+    python -m weblens stream_feed SOURCE REQUESTS QUARANTINE CHECKPOINT
+    python -m weblens stream_sessions SOURCE STATE [anchored|idle]
 
 LOGS are plain-text access logs (a file, folder or glob); tables are Parquet.
 The Spark session comes from the environment (``spark-submit`` settings or a
@@ -22,6 +25,8 @@ from pyspark.sql import SparkSession
 
 from weblens.plans import jobs
 from weblens.sources.tables import LOG_LINES_SCHEMA
+from weblens.streaming import ingest as stream_ingest
+from weblens.streaming import sessions as stream_sessions
 
 
 def main(argv: list[str]) -> int:
@@ -47,6 +52,16 @@ def main(argv: list[str]) -> int:
     elif job == "incremental_ingest":
         lines = spark.read.schema(LOG_LINES_SCHEMA).parquet(args[0])
         print(jobs.run_incremental_ingest(spark, lines, args[1], args[2], args[3]))
+    elif job == "stream_lines":
+        stream_ingest.stream_ingest_log_lines(spark, args[0], args[1], args[2], available_now=False,
+                                              processing_time="1 minute").awaitTermination()
+    elif job == "stream_feed":
+        stream_ingest.stream_ingest_request_feed(spark, args[0], args[1], args[2], args[3], available_now=False,
+                                                 processing_time="1 minute").awaitTermination()
+    elif job == "stream_sessions":
+        kind = args[2] if len(args) > 2 else "anchored"
+        start = stream_sessions.stream_idle_sessions if kind == "idle" else stream_sessions.stream_anchored_sessions
+        start(spark, args[0], args[1], available_now=False, processing_time="1 minute").awaitTermination()
     else:
         print(__doc__)
         return 2
