@@ -2,7 +2,7 @@
 
     python -m weblens report_host_behaviours LOGS OUT     keyed-text report
     python -m weblens first_sessions LOGS [OUT_BASE]      JSON lines in a new timestamped folder
-    python -m weblens host_profiles LOGS [OUT]            text, replacing a fixed folder
+    python -m weblens host_profiles LOGS [OUT]            text into a fixed folder; fails if it exists
     python -m weblens ingest LINES_TABLE OUT              typed requests + quarantine
     python -m weblens ingest_feed FEED REQUESTS QUARANTINE
     python -m weblens compact_store STORE
