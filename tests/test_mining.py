@@ -117,3 +117,30 @@ def test_clusters_group_hosts_with_the_same_behaviour(spark):
     assert len(got) == 12
     assert len({got[f"a{i}"][0] for i in range(6)}) == 1 and len({got[f"b{i}"][0] for i in range(6)}) == 1
     assert got["a0"][0] != got["b0"][0] and got["a0"][1] == 3 and got["b0"][1] == 2
+
+
+def test_frequent_sets_and_rules_match_apriori_on_real_sessions(spark, sf001):
+    from math import ceil
+
+    baskets = [frozenset(r.pages) for r in queries.log_sessions(spark, sf001).collect()]
+    min_count = ceil(0.01 * len(baskets))
+    frequent, level = {}, {frozenset([p]) for b in baskets for p in b}
+    while level:
+        counts = {c: sum(1 for b in baskets if c <= b) for c in level}
+        kept = {c: n for c, n in counts.items() if n >= min_count}
+        frequent.update(kept)
+        items = sorted({p for c in kept for p in c})
+        level = {c | {p} for c in kept for p in items if p not in c}
+        level = {c for c in level if all(c - {p} in kept for p in c)}
+    got = {frozenset(r.items): r.n_sessions for r in queries.frequent_page_sets(spark, sf001).collect()}
+    assert got == frequent
+    rules = {}
+    for items, n in frequent.items():
+        for consequent in items:
+            antecedent = items - {consequent}
+            if antecedent and n / frequent[antecedent] >= 0.5:
+                rules[(antecedent, consequent)] = n / frequent[antecedent]
+    got_rules = {(frozenset(r.antecedent), r.consequent): r.confidence
+                 for r in queries.page_association_rules(spark, sf001).collect()}
+    assert got_rules.keys() == rules.keys()
+    assert all(abs(got_rules[k] - rules[k]) < 1e-9 for k in rules)
