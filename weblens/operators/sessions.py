@@ -27,7 +27,9 @@ time.  The plan has three parts:
 Idle sessions
 -------------
 A hit ``idle_s`` or more after the host's previous hit opens a new session.
-This is a running computation over each host's distinct hit seconds.
+Within an ``idle_s``-wide bucket only the first hit can open a session, so
+sessions are decided per ``(host, bucket)`` from the bucket's first and last
+hit, with one window per host over its active buckets.
 """
 
 from __future__ import annotations
@@ -104,32 +106,54 @@ def session_pages(hits: DataFrame, length_s: int = DEFAULT_LENGTH_S) -> DataFram
             .agg(F.array_sort(F.collect_set("path")).alias("pages")))
 
 
+def idle_bucket_starts(hits: DataFrame, idle_s: int = DEFAULT_LENGTH_S) -> DataFrame:
+    """``(host, bucket, session_start)``: the idle session of each active ``idle_s`` bucket.
+
+    In an ``idle_s``-wide, epoch-aligned bucket only the first hit can open a
+    session: any later hit follows a hit of the same bucket by less than
+    ``idle_s``.  So every hit of a bucket belongs to the same session, and a
+    bucket opens one exactly when its first hit comes ``idle_s`` or more after
+    the last hit of the host's previous active bucket (or it has none).  Each
+    bucket's session start is the latest opening so far.  Hits are reduced to
+    ``(first, last)`` per bucket on the map side, and the only window is per
+    host over its active buckets.
+    """
+    buckets = hits.groupBy("host", time_bucket(F.col("t"), idle_s).alias("bucket")).agg(
+        F.min("t").alias("first_t"), F.max("t").alias("last_t"))
+    w = Window.partitionBy("host").orderBy("bucket")
+    prev = F.lag("last_t").over(w)
+    opening = F.when(prev.isNull() | (F.col("first_t") - prev >= F.lit(idle_s)), F.col("first_t"))
+    marked = buckets.select("host", "bucket", opening.alias("opening"))
+    return marked.select("host", "bucket", F.max("opening").over(
+        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("session_start"))
+
+
 def sessionize_idle(hits: DataFrame, idle_s: int = DEFAULT_LENGTH_S) -> DataFrame:
     """Every hit with the start of its inactivity session.
 
     A hit opens a session when it is the host's first or comes ``idle_s`` or
     more seconds after the host's previous hit; hits at the same second share
-    a session.  Only distinct seconds are ordered, then hits join back on
-    ``(host, t)``.
+    a session.  Hits join their bucket's session (``idle_bucket_starts``) on
+    ``(host, bucket)``.
     """
-    seconds = hits.select("host", "t").distinct()
-    w = Window.partitionBy("host").orderBy("t")
-    prev = F.lag("t").over(w)
-    opens = seconds.withColumn("opens", prev.isNull() | (F.col("t") - prev >= F.lit(idle_s)))
-    starts = opens.select(
-        "host", "t",
-        F.max(F.when(F.col("opens"), F.col("t"))).over(
-            w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("session_start"))
-    return hits.join(starts, ["host", "t"])
+    return (hits.withColumn("bucket", time_bucket(F.col("t"), idle_s))
+            .join(idle_bucket_starts(hits, idle_s), ["host", "bucket"])
+            .drop("bucket"))
 
 
 def idle_sessions(hits: DataFrame, idle_s: int = DEFAULT_LENGTH_S) -> DataFrame:
-    """One row per inactivity session: start, last hit, sorted pages and hit count."""
-    return (sessionize_idle(hits, idle_s)
+    """One row per inactivity session: start, last hit, sorted pages and hit count.
+
+    Hits are first reduced to ``(host, bucket, path) -> (count, last t)``;
+    those rows join their bucket's session and aggregate per session.
+    """
+    spans = hits.groupBy("host", time_bucket(F.col("t"), idle_s).alias("bucket"), "path").agg(
+        F.count(F.lit(1)).alias("n"), F.max("t").alias("last"))
+    return (spans.join(idle_bucket_starts(hits, idle_s), ["host", "bucket"])
             .groupBy("host", "session_start")
-            .agg(F.max("t").alias("last_t"),
+            .agg(F.max("last").alias("last_t"),
                  F.array_sort(F.collect_set("path")).alias("pages"),
-                 F.count(F.lit(1)).alias("n_hits")))
+                 F.sum("n").alias("n_hits")))
 
 
 def session_number(sessions: DataFrame, base: int = 1) -> DataFrame:
