@@ -90,6 +90,7 @@ def new_feed_events(spark: SparkSession, batch: DataFrame, batch_id: int, events
      .partitionBy("batch").parquet(quarantine_path))
     events = feed_ops.first_deliveries(validated.where(F.col("reason").isNull()).drop("reason"))
     events = events.withColumn("day", _day("ts")).withColumn("batch", F.lit(batch_id)).checkpoint()
+    # One value per calendar day the batch touches: a handful, used to prune partitions.
     days = [r.day for r in events.select("day").distinct().collect()]
     if days:
         try:

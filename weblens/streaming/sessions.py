@@ -80,6 +80,7 @@ def update_sessions(spark: SparkSession, new_hits: DataFrame, batch_id: int, sta
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket", "day", "batch").parquet(state.hits))
     touched = hits.groupBy("bucket", "host").agg(F.min("t").alias("t_new")).cache()
+    # At most n_buckets values, used to prune partitions.
     buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
     if not buckets:
         touched.unpersist()
