@@ -140,7 +140,13 @@ def test_frequent_sets_and_rules_match_apriori_on_real_sessions(spark, sf001):
             antecedent = items - {consequent}
             if antecedent and n / frequent[antecedent] >= 0.5:
                 rules[(antecedent, consequent)] = n / frequent[antecedent]
-    got_rules = {(frozenset(r.antecedent), r.consequent): r.confidence
+    got_rules = {(frozenset(r.antecedent), r.consequent): r
                  for r in queries.page_association_rules(spark, sf001).collect()}
     assert got_rules.keys() == rules.keys()
-    assert all(abs(got_rules[k] - rules[k]) < 1e-9 for k in rules)
+    n = len(baskets)
+    for (antecedent, consequent), confidence in rules.items():
+        r = got_rules[(antecedent, consequent)]
+        assert abs(r.confidence - confidence) < 1e-9
+        assert abs(r.lift - confidence / (frequent[frozenset([consequent])] / n)) < 1e-9
+        assert abs(r.support - frequent[antecedent | {consequent}] / n) < 1e-9
+        assert list(r.antecedent) == sorted(antecedent)
