@@ -3,8 +3,10 @@
 ``tables_dir`` is a folder holding the access-log tables as Parquet
 (``log_lines.parquet``, ``request_feed.parquet``, ...).  Each function reads
 what it needs with the declared schemas, chains the operators and returns a
-lazy DataFrame with the query's columns; nothing is collected.  Jobs that also
-write their results live in ``weblens.plans.jobs``.
+DataFrame with the query's columns.  Most are lazy; the sink queries write
+their output when called, and the mining queries run their model fitting or
+label propagation then.  Nothing is collected to the driver.  Jobs that write
+their results live in ``weblens.plans.jobs``.
 """
 
 from __future__ import annotations
