@@ -55,6 +55,7 @@ CASES = {
     "error_hotspots": (q.error_hotspots, sql.ERROR_HOTSPOTS_SQL),
     "hourly_traffic_by_class": (q.hourly_traffic_by_class, sql.HOURLY_TRAFFIC_SQL),
     "session_length_stats": (q.session_length_stats, sql.SESSION_LENGTH_STATS_SQL),
+    "crawler_coverage": (q.crawler_coverage, sql.CRAWLER_COVERAGE_SQL),
 }
 
 # The odd tables (nulls, repeated rows and keys) for the queries most exposed to them.

@@ -85,3 +85,20 @@ def session_length_stats(assigned: DataFrame) -> DataFrame:
         F.max("duration_s").alias("max_duration_s"),
         F.avg("hits").alias("mean_hits"),
         F.count(F.when(F.col("hits") == 1, 1)).alias("single_hit_sessions"))
+
+
+def crawler_coverage(hits: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per host whose latest label marks it a robot: how much of the site it fetched.
+
+    ``n_paths`` are the distinct paths it fetched successfully, ``coverage``
+    their share of all distinct successfully fetched paths, and
+    ``n_robots_txt`` its successful fetches of ``/robots.txt``.  The site-wide
+    path count is one number computed first, so no cross join is needed.
+    """
+    robots = latest_labels(labels, "is_robot").where(F.col("is_robot") == 1).select("host")
+    site_paths = hits.select("path").distinct().count()
+    per_path = hits.join(robots, "host").groupBy("host", "path").agg(F.count(F.lit(1)).alias("n"))
+    return per_path.groupBy("host").agg(
+        F.count(F.lit(1)).alias("n_paths"),
+        (F.count(F.lit(1)) / F.lit(max(site_paths, 1))).alias("coverage"),
+        F.sum(F.when(F.col("path") == "/robots.txt", F.col("n")).otherwise(0)).alias("n_robots_txt"))

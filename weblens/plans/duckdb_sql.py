@@ -441,3 +441,11 @@ per_session AS (
 SELECT host, count(*) AS n_sessions, avg(duration_s) AS mean_duration_s, max(duration_s) AS max_duration_s,
   avg(hits) AS mean_hits, count(*) FILTER (WHERE hits = 1) AS single_hit_sessions
 FROM per_session GROUP BY host"""
+
+CRAWLER_COVERAGE_SQL = _with(_PARSED) + """,
+labels AS (SELECT host, arg_max(is_robot, labeled_at) AS is_robot FROM host_labels GROUP BY host),
+site AS (SELECT count(DISTINCT path) AS n FROM hits)
+SELECT h.host, count(DISTINCT h.path) AS n_paths, count(DISTINCT h.path) / any_value(site.n) AS coverage,
+  count(*) FILTER (WHERE h.path = '/robots.txt') AS n_robots_txt
+FROM hits h JOIN labels l ON l.host = h.host AND l.is_robot = 1, site
+GROUP BY h.host"""

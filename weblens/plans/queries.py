@@ -325,3 +325,7 @@ def hourly_traffic_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
 def session_length_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     assigned = sessions.sessionize_counted(log_hits(spark, tables_dir), {"n": F.lit(True)}, ONE_HOUR)
     return traffic.session_length_stats(assigned)
+
+
+def crawler_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.crawler_coverage(log_hits(spark, tables_dir), read_table(spark, tables_dir, "host_labels"))
