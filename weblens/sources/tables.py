@@ -7,6 +7,7 @@ pushdown; plain text logs are read with ``spark.read.text``.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -86,6 +87,20 @@ def read_session_store(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SESSION_STORE_SCHEMA).parquet(path)
 
 
+# Error conditions Spark raises when a table folder does not exist yet or holds no files.
+MISSING_TABLE_CONDITIONS = {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
+
+
+def read_parquet_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing has been written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() in MISSING_TABLE_CONDITIONS:
+            return None
+        raise
+
+
 def read_access_log(spark: SparkSession, path: str) -> DataFrame:
     """Scan plain-text access logs: one row per line, with the file it came from.
 

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from weblens.operators import feed as feed_ops
 from weblens.operators import ingest
-from weblens.sources.tables import LOG_LINES_SCHEMA, REQUEST_FEED_SCHEMA
+from weblens.sources.tables import LOG_LINES_SCHEMA, REQUEST_FEED_SCHEMA, read_parquet_if_exists
 from weblens.sources.workspace import checkpoint_dir
 
 
@@ -93,14 +93,11 @@ def new_feed_events(spark: SparkSession, batch: DataFrame, batch_id: int, events
     # One value per calendar day the batch touches: a handful, used to prune partitions.
     days = [r.day for r in events.select("day").distinct().collect()]
     if days:
-        try:
-            seen = (spark.read.parquet(events_path)
-                    .where(F.col("day").isin(days) & (F.col("batch") < batch_id))
+        stored = read_parquet_if_exists(spark, events_path)
+        if stored is not None:
+            seen = (stored.where(F.col("day").isin(days) & (F.col("batch") < batch_id))
                     .select("event_id", "day"))
             events = events.join(seen, ["event_id", "day"], "left_anti")
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                raise
         events = events.checkpoint()
         (events.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day", "batch").parquet(events_path))

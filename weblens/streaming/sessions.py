@@ -32,6 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from weblens.functions.parsing import epoch_seconds
 from weblens.operators import sessions as session_ops
+from weblens.sources.tables import read_parquet_if_exists
 from weblens.sources.workspace import checkpoint_dir
 from weblens.streaming.ingest import _start, feed_stream, new_feed_events
 
@@ -43,12 +44,8 @@ def host_bucket(n_buckets: int) -> F.Column:
 
 
 def _read_or_none(spark: SparkSession, path: str, buckets: list[int]) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path).where(F.col("bucket").isin(buckets))
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
+    table = read_parquet_if_exists(spark, path)
+    return None if table is None else table.where(F.col("bucket").isin(buckets))
 
 
 def _overwrite_buckets(df: DataFrame, path: str) -> None:
