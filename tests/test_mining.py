@@ -11,6 +11,7 @@ from weblens.operators import mining, robots
 from weblens.plans import queries
 from weblens.sources.tables import read_log_lines, read_table
 
+# Made-up sessions of five hosts.
 SESSIONS = [
     ("h1", 1, ["/a", "/b", "/c"]), ("h1", 2, ["/a", "/b"]), ("h2", 1, ["/a", "/b"]),
     ("h2", 2, ["/a"]), ("h3", 1, ["/b", "/c"]), ("h3", 2, ["/c"]), ("h4", 1, ["/d"]),
