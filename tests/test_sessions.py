@@ -178,3 +178,12 @@ def test_novel_sessions_match_a_greedy_walk(spark, sf001):
                 seen.update(pages)
     got = {(r.host, r.session_start) for r in queries.novel_sessions(spark, sf001).collect()}
     assert got == want
+
+
+def test_novel_sessions_streaming_pass_agrees(spark, sf001):
+    from weblens.plans import queries
+
+    sessions = queries.log_sessions(spark, sf001)
+    in_rows = {(r.host, r.session_start) for r in S.novel_sessions(sessions).collect()}
+    streamed = {(r.host, r.session_start) for r in S.novel_sessions(sessions, row_limit=-1).collect()}
+    assert in_rows == streamed

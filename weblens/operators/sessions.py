@@ -247,30 +247,73 @@ def long_gap_sessions(details: DataFrame, min_gap_s: int = 3600) -> DataFrame:
     return details.where(gap.isNull() | (gap > F.lit(min_gap_s)))
 
 
-def novel_sessions(sessions: DataFrame) -> DataFrame:
-    """Per host, sessions sharing no page with any session kept before them.
+# Above this many shared page entries a host is folded by the streaming pass.
+NOVEL_ROW_LIMIT = 200_000
 
-    A fold over each host's sessions in start order; the accumulator keeps the
-    paths seen in kept sessions and the positions kept.
-    """
-    per_host = sessions.groupBy("host").agg(
-        F.array_sort(F.collect_list(F.struct("session_start", "pages"))).alias("s"))
+
+def _novel_fold_in_row(reduced: DataFrame) -> DataFrame:
+    """Greedy fold per host over ``(session_start, shared)`` gathered into one row."""
+    per_host = reduced.groupBy("host").agg(
+        F.array_sort(F.collect_list(F.struct("session_start", "shared"))).alias("s"))
     init = F.struct(F.array().cast("array<string>").alias("seen"),
-                    F.array().cast("array<int>").alias("kept"),
-                    F.lit(0).alias("i"))
+                    F.array().cast("array<bigint>").alias("kept"))
 
     def step(acc, x):
-        i = acc["i"] + F.lit(1)
-        fresh = (F.size(acc["kept"]) == 0) | ~F.coalesce(F.arrays_overlap(acc["seen"], x["pages"]),
+        fresh = (F.size(acc["kept"]) == 0) | ~F.coalesce(F.arrays_overlap(acc["seen"], x["shared"]),
                                                          F.lit(False))
-        return F.when(fresh, F.struct(F.array_union(acc["seen"], x["pages"]).alias("seen"),
-                                      F.array_append(acc["kept"], i).alias("kept"),
-                                      i.alias("i"))
-                      ).otherwise(F.struct(acc["seen"].alias("seen"), acc["kept"].alias("kept"),
-                                           i.alias("i")))
-
-    kept = per_host.select("host", "s", F.aggregate("s", init, step)["kept"].alias("kept"))
-    return kept.select("host", F.inline(F.transform("kept", lambda i: F.element_at("s", i))))
+        return F.when(fresh, F.struct(F.array_union(acc["seen"], x["shared"]).alias("seen"),
+                                      F.array_append(acc["kept"], x["session_start"]).alias("kept"))
+                      ).otherwise(acc)
+
+    return per_host.select("host", F.explode(F.aggregate("s", init, step)["kept"]).alias("session_start"))
+
+
+def _novel_fold_streaming(batches):
+    """Greedy fold over rows sorted by host and start, one host's seen paths in memory."""
+    import pandas as pd
+
+    host, seen = None, set()
+    for pdf in batches:
+        keep = []
+        for h, shared in zip(pdf["host"], pdf["shared"]):
+            if h != host:
+                host, seen, first = h, set(), True
+            else:
+                first = False
+            paths = set(shared)
+            fresh = first or seen.isdisjoint(paths)
+            if fresh:
+                seen |= paths
+            keep.append(fresh)
+        yield pd.DataFrame({"host": pdf["host"][keep], "session_start": pdf["session_start"][keep]})
+
+
+def novel_sessions(sessions: DataFrame, row_limit: int = NOVEL_ROW_LIMIT) -> DataFrame:
+    """Per host, sessions sharing no page with any session kept before them.
+
+    Only pages that occur in two or more of a host's sessions can make two
+    sessions overlap, so the greedy walk in start order looks at those shared
+    pages alone.  Hosts whose shared pages fit in one row are folded in the
+    JVM; the few hosts with more (busy proxies, crawlers) stream through a
+    sorted per-partition pass that keeps only their seen paths in memory.
+    Kept sessions then join back to their full page sets.
+    """
+    exploded = sessions.select("host", "session_start", F.explode("pages").alias("path"))
+    shared_paths = (exploded.groupBy("host", "path").agg(F.count(F.lit(1)).alias("k"))
+                    .where(F.col("k") >= 2).select("host", "path"))
+    shared = (exploded.join(shared_paths, ["host", "path"])
+              .groupBy("host", "session_start").agg(F.collect_list("path").alias("shared")))
+    reduced = (sessions.select("host", "session_start").join(shared, ["host", "session_start"], "left")
+               .select("host", "session_start",
+                       F.coalesce("shared", F.array().cast("array<string>")).alias("shared")))
+    volume = reduced.groupBy("host").agg(F.sum(F.size("shared")).alias("volume"))
+    tagged = reduced.join(volume, "host")
+    light = _novel_fold_in_row(tagged.where(F.col("volume") <= row_limit).drop("volume"))
+    heavy = (tagged.where(F.col("volume") > row_limit).drop("volume")
+             .repartition("host").sortWithinPartitions("host", "session_start")
+             .mapInPandas(_novel_fold_streaming, "host string, session_start bigint"))
+    return light.unionByName(heavy).join(sessions.select("host", "session_start", "pages"),
+                                         ["host", "session_start"])
 
 
 def behaviour_cooldown(details: DataFrame, cooldown_s: int = 385_000) -> DataFrame:
