@@ -268,26 +268,6 @@ def _novel_fold_in_row(reduced: DataFrame) -> DataFrame:
     return per_host.select("host", F.explode(F.aggregate("s", init, step)["kept"]).alias("session_start"))
 
 
-def _novel_fold_streaming(batches):
-    """Greedy fold over rows sorted by host and start, one host's seen paths in memory."""
-    import pandas as pd
-
-    host, seen = None, set()
-    for pdf in batches:
-        keep = []
-        for h, shared in zip(pdf["host"], pdf["shared"]):
-            if h != host:
-                host, seen, first = h, set(), True
-            else:
-                first = False
-            paths = set(shared)
-            fresh = first or seen.isdisjoint(paths)
-            if fresh:
-                seen |= paths
-            keep.append(fresh)
-        yield pd.DataFrame({"host": pdf["host"][keep], "session_start": pdf["session_start"][keep]})
-
-
 def novel_sessions(sessions: DataFrame, row_limit: int = NOVEL_ROW_LIMIT) -> DataFrame:
     """Per host, sessions sharing no page with any session kept before them.
 
@@ -309,9 +289,28 @@ def novel_sessions(sessions: DataFrame, row_limit: int = NOVEL_ROW_LIMIT) -> Dat
     volume = reduced.groupBy("host").agg(F.sum(F.size("shared")).alias("volume"))
     tagged = reduced.join(volume, "host")
     light = _novel_fold_in_row(tagged.where(F.col("volume") <= row_limit).drop("volume"))
+
+    def fold_sorted(batches):
+        # Defined here so Spark ships it to the Python workers by value.
+        import pandas as pd
+
+        host, seen = None, set()
+        for pdf in batches:
+            keep = []
+            for h, paths in zip(pdf["host"], pdf["shared"]):
+                first = h != host
+                if first:
+                    host, seen = h, set()
+                paths = set(paths)
+                fresh = first or seen.isdisjoint(paths)
+                if fresh:
+                    seen |= paths
+                keep.append(fresh)
+            yield pd.DataFrame({"host": pdf["host"][keep], "session_start": pdf["session_start"][keep]})
+
     heavy = (tagged.where(F.col("volume") > row_limit).drop("volume")
              .repartition("host").sortWithinPartitions("host", "session_start")
-             .mapInPandas(_novel_fold_streaming, "host string, session_start bigint"))
+             .mapInPandas(fold_sorted, "host string, session_start bigint"))
     return light.unionByName(heavy).join(sessions.select("host", "session_start", "pages"),
                                          ["host", "session_start"])
 
