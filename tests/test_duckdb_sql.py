@@ -56,10 +56,11 @@ CASES = {
     "hourly_traffic_by_class": (q.hourly_traffic_by_class, sql.HOURLY_TRAFFIC_SQL),
     "session_length_stats": (q.session_length_stats, sql.SESSION_LENGTH_STATS_SQL),
     "crawler_coverage": (q.crawler_coverage, sql.CRAWLER_COVERAGE_SQL),
+    "novel_sessions": (q.novel_sessions, sql.NOVEL_SESSIONS_SQL),
 }
 
 # The odd tables (nulls, repeated rows and keys) for the queries most exposed to them.
-ODD_CASES = ["compact_session_store", "merge_session_store", "incremental_ingest", "parse_access_log", "ingest_request_feed", "feed_quality_report", "session_pages",
+ODD_CASES = ["novel_sessions", "compact_session_store", "merge_session_store", "incremental_ingest", "parse_access_log", "ingest_request_feed", "feed_quality_report", "session_pages",
              "report_host_behaviours", "report_host_behaviours_humans", "unified_sessions", "report_sessions"]
 
 

@@ -449,3 +449,18 @@ SELECT h.host, count(DISTINCT h.path) AS n_paths, count(DISTINCT h.path) / any_v
   count(*) FILTER (WHERE h.path = '/robots.txt') AS n_robots_txt
 FROM hits h JOIN labels l ON l.host = h.host AND l.is_robot = 1, site
 GROUP BY h.host"""
+
+NOVEL_SESSIONS_SQL = _with(_PARSED, _anchored(3600)) + """,
+ordered AS (
+  SELECT host, session_start, pages, row_number() OVER (PARTITION BY host ORDER BY session_start) AS rn
+  FROM sessions
+),
+walk(host, rn, seen, kept) AS (
+  SELECT host, rn, pages, true FROM ordered WHERE rn = 1
+  UNION ALL
+  SELECT o.host, o.rn,
+    CASE WHEN list_has_any(w.seen, o.pages) THEN w.seen ELSE list_concat(w.seen, o.pages) END,
+    NOT list_has_any(w.seen, o.pages)
+  FROM walk w JOIN ordered o ON o.host = w.host AND o.rn = w.rn + 1
+)
+SELECT o.host, o.session_start, o.pages FROM walk w JOIN ordered o USING (host, rn) WHERE w.kept"""
