@@ -57,6 +57,8 @@ CASES = {
     "session_length_stats": (q.session_length_stats, sql.SESSION_LENGTH_STATS_SQL),
     "crawler_coverage": (q.crawler_coverage, sql.CRAWLER_COVERAGE_SQL),
     "novel_sessions": (q.novel_sessions, sql.NOVEL_SESSIONS_SQL),
+    "approx_top_behaviours": (q.approx_top_behaviours, sql.TOP_BEHAVIOURS_EXACT_SQL),
+    "frequent_page_sets": (q.frequent_page_sets, sql.FREQUENT_PAGE_SETS_SQL),
 }
 
 # The odd tables (nulls, repeated rows and keys) for the queries most exposed to them.

@@ -464,3 +464,26 @@ walk(host, rn, seen, kept) AS (
   FROM walk w JOIN ordered o ON o.host = w.host AND o.rn = w.rn + 1
 )
 SELECT o.host, o.session_start, o.pages FROM walk w JOIN ordered o USING (host, rn) WHERE w.kept"""
+
+TOP_BEHAVIOURS_EXACT_SQL = _with(_PARSED, _anchored(3600)) + """,
+c AS MATERIALIZED (SELECT pages, count(*) AS n FROM sessions GROUP BY pages),
+r AS (SELECT *, row_number() OVER (ORDER BY n DESC, pages ASC) AS rk FROM c)
+SELECT pages, CAST(n AS DOUBLE) AS n_est FROM r WHERE rk <= 20"""
+
+FREQUENT_PAGE_SETS_SQL = _with(_PARSED, _anchored(3600)) + """,
+baskets AS MATERIALIZED (SELECT pages FROM sessions),
+total AS (SELECT count(*) AS n, CAST(ceil(0.01 * count(*)) AS BIGINT) AS min_n FROM baskets),
+singles AS MATERIALIZED (
+  SELECT p AS item, count(*) AS c FROM (SELECT unnest(pages) AS p FROM baskets)
+  GROUP BY p HAVING count(*) >= (SELECT min_n FROM total)
+),
+itemsets(items, c) AS (
+  SELECT [item], c FROM singles
+  UNION ALL
+  SELECT x.items, x.c FROM (
+    SELECT list_append(f.items, s.item) AS items,
+      (SELECT count(*) FROM baskets b WHERE list_has_all(b.pages, list_append(f.items, s.item))) AS c
+    FROM itemsets f JOIN singles s ON s.item > f.items[-1]
+  ) x WHERE x.c >= (SELECT min_n FROM total)
+)
+SELECT items, c AS n_sessions, c / (SELECT n FROM total) AS support FROM itemsets"""
