@@ -59,6 +59,7 @@ CASES = {
     "novel_sessions": (q.novel_sessions, sql.NOVEL_SESSIONS_SQL),
     "approx_top_behaviours": (q.approx_top_behaviours, sql.TOP_BEHAVIOURS_EXACT_SQL),
     "frequent_page_sets": (q.frequent_page_sets, sql.FREQUENT_PAGE_SETS_SQL),
+    "page_association_rules": (q.page_association_rules, sql.ASSOCIATION_RULES_SQL),
 }
 
 # The odd tables (nulls, repeated rows and keys) for the queries most exposed to them.

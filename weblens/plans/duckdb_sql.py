@@ -487,3 +487,15 @@ itemsets(items, c) AS (
   ) x WHERE x.c >= (SELECT min_n FROM total)
 )
 SELECT items, c AS n_sessions, c / (SELECT n FROM total) AS support FROM itemsets"""
+
+ASSOCIATION_RULES_SQL = FREQUENT_PAGE_SETS_SQL.replace(
+    "\nSELECT items, c AS n_sessions, c / (SELECT n FROM total) AS support FROM itemsets", """,
+frequent AS MATERIALIZED (SELECT items, c FROM itemsets),
+splits AS (
+  SELECT f.items, f.c, u.consequent, list_filter(f.items, lambda x: x <> u.consequent) AS antecedent
+  FROM frequent f, unnest(f.items) AS u(consequent) WHERE len(f.items) >= 2
+)
+SELECT s.antecedent, s.consequent, s.c / a.c AS confidence,
+  (s.c / a.c) / (one.c / (SELECT n FROM total)) AS lift, s.c / (SELECT n FROM total) AS support
+FROM splits s JOIN frequent a ON a.items = s.antecedent JOIN frequent one ON one.items = [s.consequent]
+WHERE s.c / a.c >= 0.5""")
