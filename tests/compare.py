@@ -38,6 +38,8 @@ def normal(v):
         return None if math.isnan(v) else round(v, 6)
     if hasattr(v, "is_integer") and not isinstance(v, int):  # Decimal
         return round(float(v), 6)
+    if type(v).__name__ == "JSON" or (hasattr(v, "__str__") and type(v).__module__.startswith("duckdb")):
+        return str(v)
     return v
 
 

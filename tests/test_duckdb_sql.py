@@ -60,10 +60,12 @@ CASES = {
     "approx_top_behaviours": (q.approx_top_behaviours, sql.TOP_BEHAVIOURS_EXACT_SQL),
     "frequent_page_sets": (q.frequent_page_sets, sql.FREQUENT_PAGE_SETS_SQL),
     "page_association_rules": (q.page_association_rules, sql.ASSOCIATION_RULES_SQL),
+    "write_text_run": (q.write_text_run, sql.FIRST_SESSIONS_JSON_LINES_SQL),
+    "write_keyed_text": (q.write_keyed_text, sql.HOST_REPEATS_KEYED_LINES_SQL),
 }
 
 # The odd tables (nulls, repeated rows and keys) for the queries most exposed to them.
-ODD_CASES = ["novel_sessions", "compact_session_store", "merge_session_store", "incremental_ingest", "parse_access_log", "ingest_request_feed", "feed_quality_report", "session_pages",
+ODD_CASES = ["write_text_run", "write_keyed_text", "novel_sessions", "compact_session_store", "merge_session_store", "incremental_ingest", "parse_access_log", "ingest_request_feed", "feed_quality_report", "session_pages",
              "report_host_behaviours", "report_host_behaviours_humans", "unified_sessions", "report_sessions"]
 
 

@@ -499,3 +499,16 @@ SELECT s.antecedent, s.consequent, s.c / a.c AS confidence,
   (s.c / a.c) / (one.c / (SELECT n FROM total)) AS lift, s.c / (SELECT n FROM total) AS support
 FROM splits s JOIN frequent a ON a.items = s.antecedent JOIN frequent one ON one.items = [s.consequent]
 WHERE s.c / a.c >= 0.5""")
+
+FIRST_SESSIONS_JSON_LINES_SQL = _with(_PARSED) + """,
+first_t AS (SELECT host, min(t) AS t0 FROM hits GROUP BY host),
+fs AS (
+  SELECT h.host, f.t0 AS session_start, list_sort(list(DISTINCT h.path)) AS pages, 0 AS session_no
+  FROM hits h JOIN first_t f ON h.host = f.host AND h.t < f.t0 + 86400 GROUP BY h.host, f.t0
+)
+SELECT to_json({'host': host, 'session_start': session_start, 'pages': pages, 'session_no': session_no}) AS line
+FROM fs"""
+
+HOST_REPEATS_KEYED_LINES_SQL = _with(_PARSED, _anchored(3600)) + """
+SELECT to_json(host) || chr(9) || to_json([to_json(pages)::JSON, to_json(count(*))::JSON]) AS line
+FROM sessions GROUP BY host, pages"""
