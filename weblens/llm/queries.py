@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weblens.llm import packing
+from weblens.llm import packing, token_counts
 from weblens.sources.tables import table_path
 
 # The end-of-document token of the packed sequences.
@@ -32,3 +32,9 @@ def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     pieces = packing.pack_documents(documents(spark, tables_dir), vocabulary("word_bpe_49k.json"), END_ID)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def token_totals_by_limit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents and tokens that each context limit keeps and cuts, over every document."""
+    return token_counts.context_limits(
+        token_counts.length_histogram(documents(spark, tables_dir), vocabulary("word_bpe_49k.json")))
