@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weblens.llm.word_tokens import word_tokens
+from weblens.sources.workspace import checkpoint_dir
 
 # Lengths are summed in two steps: within ranges of this many lengths, then over the ranges.
 RANGE = 1024
@@ -51,7 +52,9 @@ def context_limits(histogram: DataFrame) -> DataFrame:
     less ``docs_at_least`` there for each token of the difference.  An empty
     histogram gives no rows.
     """
-    ranged = histogram.withColumn("range", F.floor(F.col("length") / RANGE))
+    checkpoint_dir(histogram.sparkSession)
+    # It is read twice, and making it encodes every document.
+    ranged = histogram.checkpoint().withColumn("range", F.floor(F.col("length") / RANGE))
     after = Window.orderBy(F.desc("range")).rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy()
     ranges = ranged.groupBy("range").agg(
