@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weblens.llm import packing, token_counts
+from weblens.llm import packing, quality, token_counts, toxicity
 from weblens.sources.tables import table_path
 
 # The end-of-document token of the packed sequences.
@@ -38,3 +38,28 @@ def token_totals_by_limit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents and tokens that each context limit keeps and cuts, over every document."""
     return token_counts.context_limits(
         token_counts.length_histogram(documents(spark, tables_dir), vocabulary("word_bpe_49k.json")))
+
+
+def in_part(part: int, parts: int) -> Column:
+    """Whether a document falls in one of ``parts`` fixed, even parts, by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts == part
+
+
+def labelled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(doc_id, text, toxic)`` of the labelled documents."""
+    labels = spark.read.parquet(table_path(tables_dir, "labels")).select("doc_id", "toxic")
+    return documents(spark, tables_dir).select("doc_id", "text").join(labels, "doc_id")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toxicity of every document; a fifth of them is held out from learning."""
+    held_out = in_part(0, 5)
+    model = toxicity.learn_toxicity(labelled_documents(spark, tables_dir).where(~held_out))
+    return toxicity.score_toxicity(documents(spark, tables_dir), model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the quality rules count in every document, and whether it is kept."""
+    return quality.judge_documents(documents(spark, tables_dir)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality")
