@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weblens.llm import packing, quality, token_counts, toxicity
+from weblens.llm import near_duplicates, packing, quality, repeats, token_counts, toxicity
 from weblens.sources.tables import table_path
 
 # The end-of-document token of the packed sequences.
@@ -63,3 +63,15 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the quality rules count in every document, and whether it is kept."""
     return quality.judge_documents(documents(spark, tables_dir)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality")
+
+
+def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document once each repeated passage of 400 bytes or more is cut."""
+    return repeats.cut_repeats(documents(spark, tables_dir).select("doc_id", "text")).select(
+        "row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to, and its fingerprint."""
+    return near_duplicates.near_duplicate_groups(documents(spark, tables_dir)).select(
+        "doc_id", near_duplicates.as_hex(F.col("fingerprint")).alias("fingerprint"), "component_id")
