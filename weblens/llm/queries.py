@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weblens.llm import near_duplicates, packing, quality, repeats, token_counts, toxicity
+from weblens.llm import (byte_bpe, language, near_duplicates, ngram_lm, packing, quality, repeats, token_counts,
+                         toxicity)
 from weblens.sources.tables import table_path
 
 # The end-of-document token of the packed sequences.
@@ -75,3 +76,27 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to, and its fingerprint."""
     return near_duplicates.near_duplicate_groups(documents(spark, tables_dir)).select(
         "doc_id", near_duplicates.as_hex(F.col("fingerprint")).alias("fingerprint"), "component_id")
+
+
+def language_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document; a third of them is held out from learning."""
+    docs, held_out = documents(spark, tables_dir), in_part(1, 3)
+    model = language.learn_languages(docs.where(~held_out))
+    return language.identify_languages(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def byte_bpe_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checksums of every document's token ids and of the text they decode to."""
+    coded = byte_bpe.encode_documents(documents(spark, tables_dir), vocabulary("byte_bpe_50k.json"))
+    return coded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log10 probability of every document; a fifth of them is held out from learning."""
+    docs, held_out = documents(spark, tables_dir), in_part(1, 5)
+    model = ngram_lm.learn_ngrams(docs.where(~held_out))
+    return ngram_lm.score_documents(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score", "score")
