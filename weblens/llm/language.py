@@ -27,7 +27,7 @@ FAMILIES = {
 }
 FAMILY_OF = {language: family for family, languages in FAMILIES.items() for language in languages.split()}
 # About this many labelled documents at most are learned from, evenly over the languages.
-LABELLED_SAMPLE = 6_000
+LABELLED_SAMPLE = 4_000
 FEATURES = 4096
 UNKNOWN = "und"
 
@@ -48,13 +48,14 @@ def describe(text: str | None) -> np.ndarray | None:
 
 def separate(x: np.ndarray, y: np.ndarray, rounds: int = 300, shrink: float = 1e-3) -> np.ndarray:
     """A linear support vector machine for ``y`` of 1 and -1: squared hinge loss, by accelerated gradient descent."""
-    x = np.column_stack([x, np.ones(len(x), x.dtype)])
-    weight = np.where(y > 0, 0.5 / (y > 0).sum(), 0.5 / (y < 0).sum())  # both sides count alike
-    w = before = np.zeros(x.shape[1])
+    x = np.column_stack([x, np.ones(len(x))]).astype("float32")
+    y = y.astype("float32")
+    weight = np.where(y > 0, 0.5 / (y > 0).sum(), 0.5 / (y < 0).sum()).astype("float32")  # both sides count alike
+    w = before = np.zeros(x.shape[1], "float32")
     for step in range(rounds):
-        ahead = w + step / (step + 3) * (w - before)
+        ahead = w + np.float32(step / (step + 3)) * (w - before)
         short = np.maximum(0, 1 - y * (x @ ahead))
-        before, w = w, ahead - 0.2 * (shrink * ahead - 2 * x.T @ (weight * y * short))
+        before, w = w, ahead - np.float32(0.2) * (np.float32(shrink) * ahead - 2 * (weight * y * short) @ x)
     return w
 
 

@@ -29,6 +29,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weblens.sources.workspace import scratch_path
+
 # Bytes in the grams that anchors are chosen from.
 GRAM = 64
 # Suffixes that a task compares before it passes them on: about 250 MB.
@@ -181,7 +183,10 @@ def repeated_in_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     """``(text_key, spans)``: for each text, where its strings start that occur elsewhere too."""
-    runs = runs_of(texts, length)
+    spark = texts.sparkSession
+    path = scratch_path(spark, "runs")
+    runs_of(texts, length).write.parquet(path)  # read several times below
+    runs = spark.read.parquet(path)
     anchored = runs.where("anchor is not null")
     shared = anchored.groupBy("anchor").agg(F.sum("n").alias("uses")).where("uses > 1").select("anchor")
     candidates = anchored.join(shared, "anchor", "left_semi")
