@@ -31,12 +31,10 @@ from pyspark.sql import functions as F
 
 from weblens.sources.workspace import scratch_path
 
-# Bytes in the grams that anchors are chosen from.
-GRAM = 64
 # Suffixes that a task compares before it passes them on: about 250 MB.
 SUFFIXES_AT_ONCE = 4_000_000
 RUN_COLUMNS = "text_key long, anchor long, stretch long, first long, last long, n long"
-SUFFIX_COLUMNS = "text_key long, lead long, digest long, first long, last long, n long"
+SUFFIX_COLUMNS = "text_key long, lead long, digest long, first long, more long, n long"
 
 
 def window_hashes(codes: np.ndarray, length: int) -> np.ndarray:
@@ -68,11 +66,15 @@ def least_ahead(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def find_runs(raw: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(anchor, first, last)``: the starts of all strings of ``length`` bytes, by their common anchor."""
-    grams = window_hashes(np.frombuffer(raw, "uint8"), GRAM)
+    """``(anchor, first, last)``: the starts of all strings of ``length`` bytes, by their common anchor.
+
+    Anchors are half as long as the strings: longer ones would make more runs,
+    shorter ones leave more to sort at the edges of passages.
+    """
+    grams = window_hashes(np.frombuffer(raw, "uint8"), length // 2)
     # The leftmost gram with the least upper half of its hash.
     keys = (grams & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(grams), dtype="uint64")
-    at = least_ahead(keys, length - GRAM + 1) & np.uint64(0xFFFFFFFF)
+    at = least_ahead(keys, length - length // 2 + 1) & np.uint64(0xFFFFFFFF)
     first = np.flatnonzero(np.diff(at, prepend=at[:1] + np.uint64(1)))
     last = np.append(first[1:] - 1, len(at) - 1)
     return grams[at[first].astype("int64")].view("int64"), first, last
@@ -90,7 +92,7 @@ def batch_of(names: str, columns: list) -> pa.RecordBatch:
     return pa.record_batch([pa.array(c, pa.int64()) for c in columns], [n.split()[0] for n in names.split(", ")])
 
 
-def runs_of(docs: DataFrame, length: int) -> DataFrame:
+def runs_of(texts: DataFrame, length: int) -> DataFrame:
     """The runs of every text; those found twice in one text are settled here and leave one run as evidence.
 
     Settled spans have no anchor and ``n`` 0.
@@ -114,7 +116,7 @@ def runs_of(docs: DataFrame, length: int) -> DataFrame:
                     nothing = [None] * len(a)
                     yield batch_of(RUN_COLUMNS, [np.full(len(a), key.as_py()), nothing, nothing, a, b, np.zeros(len(a), int)])
 
-    return docs.where("text is not null").select("text_key", "text").mapInArrow(find, RUN_COLUMNS)
+    return texts.where("row.text is not null").select("text_key", "row.text").mapInArrow(find, RUN_COLUMNS)
 
 
 def edge_suffixes(texts: DataFrame, length: int) -> DataFrame:
@@ -132,7 +134,8 @@ def edge_suffixes(texts: DataFrame, length: int) -> DataFrame:
         begins = np.append(True, (lead[1:] != lead[:-1]) | (digest[1:] != digest[:-1]))
         where = np.flatnonzero(begins)
         n = np.diff(np.append(where, len(at)))
-        yield batch_of(SUFFIX_COLUMNS, [c[where] for c in (key, lead, digest, at, at)] + [n])
+        by_text = np.argsort(order[where])  # neighbours in a text compress well
+        yield batch_of(SUFFIX_COLUMNS, [c[where][by_text] for c in (key, lead, digest, at)] + [np.zeros(len(n), int), n[by_text]])
         again = np.repeat(n > 1, n)
         if again.any():
             key, at = key[again], at[again]
@@ -141,7 +144,7 @@ def edge_suffixes(texts: DataFrame, length: int) -> DataFrame:
             opens = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (at[1:] > at[:-1] + 1)))
             ends = at[np.append(opens[1:] - 1, len(at) - 1)]
             # Spread over the buckets by their own starts; they only pass through.
-            yield batch_of(SUFFIX_COLUMNS, [key[opens], key[opens], at[opens], at[opens], ends, np.zeros(len(opens), int)])
+            yield batch_of(SUFFIX_COLUMNS, [key[opens], key[opens], at[opens], at[opens], ends - at[opens], np.zeros(len(opens), int)])
 
     def list_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, held, done = [], 0, None
@@ -173,16 +176,20 @@ def repeated_in_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     rows = [np.stack([c.to_numpy() for c in batch.columns]) for batch in batches]
     if not rows:
         return
-    key, lead, digest, first, last, n = np.concatenate(rows, axis=1)
+    key, lead, digest, first, more, n = np.concatenate(rows, axis=1)
     order = np.lexsort((n == 0, digest, lead))
-    key, lead, digest, first, last, n = (c[order] for c in (key, lead, digest, first, last, n))
+    key, lead, digest, first, more, n = (c[order] for c in (key, lead, digest, first, more, n))
     same = (lead[1:] == lead[:-1]) & (digest[1:] == digest[:-1]) & (n[1:] > 0) & (n[:-1] > 0)
     repeated = np.append(same, False) | np.append(False, same) | (n != 1)
-    yield batch_of("text_key, first, last", [c[repeated] for c in (key, first, last)])
+    yield batch_of("text_key, first, last", [c[repeated] for c in (key, first, first + more)])
 
 
 def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
-    """``(text_key, spans)``: for each text, where its strings start that occur elsewhere too."""
+    """``(text_key, spans)``: for each text, where its strings start that occur elsewhere too.
+
+    ``texts`` has ``text_key`` and ``row``, a struct with ``text``.  It is shuffled
+    in the same form here and by the caller, so Spark does that once.
+    """
     spark = texts.sparkSession
     path = scratch_path(spark, "runs")
     runs_of(texts, length).write.parquet(path)  # read several times below
@@ -196,7 +203,7 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     several = stretches.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("anchor")
     edges = (stretches.join(several, "anchor", "left_semi").select("one.*")
              .groupBy("text_key").agg(F.collect_set(F.struct("first", "last")).alias("runs")))
-    suffixes = edge_suffixes(texts.where("text is not null").join(edges, "text_key"), length)
+    suffixes = edge_suffixes(texts.join(edges, "text_key").select("text_key", "row.text", "runs"), length)
     at_edges = suffixes.repartitionByRange("lead", "digest").mapInArrow(
         repeated_in_bucket, "text_key long, first long, last long")
     whole = candidates.join(stretches.where("uses > 1").select("anchor", "stretch"), ["anchor", "stretch"], "left_semi")
@@ -214,10 +221,10 @@ def cut_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     text is empty.  A repeated row counts as another document, so a long enough
     text in it is cut whole.  An empty table gives no rows.
     """
-    if length < 2 * GRAM:
-        raise ValueError(f"length must be {2 * GRAM} or more")
-    texts = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("text_key"), "text")
-    marked = texts.join(repeated_spans(texts, length), "text_key", "left").select("row", "text", "spans")
+    if length < 16:
+        raise ValueError("length must be 16 or more")
+    texts = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("text_key"))
+    marked = texts.join(repeated_spans(texts, length), "text_key", "left").select("row", "row.text", "spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
