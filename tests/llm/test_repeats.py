@@ -37,7 +37,7 @@ def corpus(draw, length):
 
 
 def test_equals_brute_force(make_docs):
-    for length in (16, 129, 400):
+    for length in (40, 129, 400):
         texts = corpus(random.Random(length), length)
         got = {r.row.doc_id: (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans)
                for r in cut_repeats(make_docs(enumerate(texts)).repartition(5), length).collect()}

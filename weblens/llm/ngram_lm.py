@@ -33,7 +33,7 @@ BLOCK_BITS = 1 << 20
 # The filter never exceeds this many bytes; beyond it, the rarest n-grams are left out.
 MOST_FILTER_BYTES = 128 << 20
 # Pairs are counted where both words are at least this frequent; rarer ones hardly recur.
-LEAST_WORD_COUNT = 8
+LEAST_WORD_COUNT = 50
 # At most this many words, the most frequent, have their exact counts sent to every worker: 32 MB.
 FREQUENT_WORDS = 2_000_000
 # The weight of the word before.
@@ -71,10 +71,11 @@ def count_at(levels: np.ndarray) -> np.ndarray:
     return np.where(levels > 1, BASE ** (levels - 0.5), levels.astype(float))
 
 
-def probe_bits(keys: np.ndarray, level: int) -> np.ndarray:
-    """The bits within its block that a key sets for a level."""
-    first, second = mix(keys, 2 * level + 3), mix(keys, 2 * level + 4) | np.uint64(1)
-    return (first[:, None] + np.arange(PROBES, dtype="uint64") * second[:, None]) % np.uint64(BLOCK_BITS)
+def probe_bits(keys: np.ndarray, level: int) -> Iterator[np.ndarray]:
+    """The bits within its block that each key sets for a level, one probe after the other."""
+    at, step = mix(keys, 2 * level + 3), mix(keys, 2 * level + 4) | np.uint64(1)
+    for probe in range(PROBES):
+        yield ((at + np.uint64(probe) * step) & np.uint64(BLOCK_BITS - 1)).astype("int64")
 
 
 @dataclass
@@ -88,11 +89,12 @@ class CountFilter:
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """The rounded count of each key, by asking for one level after the other."""
-        levels, asked, level = np.zeros(len(keys), int), np.arange(len(keys)), 1
+        levels, asked, level, blocks = np.zeros(len(keys), int), np.arange(len(keys)), 1, self.block_of(keys)
         while len(asked):
-            bits = probe_bits(keys[asked], level).astype("int64")
-            held = self.blocks[self.block_of(keys[asked])[:, None], bits >> 3] >> (bits & 7).astype("uint8") & 1
-            asked = asked[held.all(1)]
+            held = np.ones(len(asked), bool)
+            for bits in probe_bits(keys[asked], level):
+                held &= (self.blocks[blocks[asked], bits >> 3] >> (bits & 7).astype("uint8") & 1).astype(bool)
+            asked = asked[held]
             levels[asked] = level
             level += 1
         return count_at(levels)
@@ -102,12 +104,15 @@ def fill_block(keys: np.ndarray, counts: np.ndarray) -> bytes:
     levels = level_of(counts)
     block = np.zeros(BLOCK_BITS, bool)
     for level in range(1, levels.max(initial=0) + 1):
-        block[probe_bits(keys[levels >= level], level)] = True
+        for bits in probe_bits(keys[levels >= level], level):
+            block[bits] = True
     return np.packbits(block, bitorder="little").tobytes()
 
 
 def build_filter(counted: DataFrame) -> CountFilter:
     """A filter over ``(key, n)``, sized by the levels it has to hold."""
+    checkpoint_dir(counted.sparkSession)
+    counted = counted.checkpoint()
     log = F.floor(F.log("n") / float(np.log(BASE)) + F.lit(1e-9)).cast("int")
     by_level = sorted(((r.level + 1, r.keys) for r in counted.groupBy(log.alias("level")).agg(
         F.count(F.lit(1)).alias("keys")).collect()), reverse=True)
@@ -164,7 +169,7 @@ class NgramModel:
     tokens: int
     distinct: int
     frequent: tuple[np.ndarray, np.ndarray]  # keys in order and exact counts of the most frequent words
-    counts: CountFilter  # of words, of pairs, and of all pairs that a word begins
+    counts: CountFilter  # of words, of pairs, and of all pairs that a word begins, if above 1
 
 
 def learn_ngrams(docs: DataFrame) -> NgramModel:
@@ -192,7 +197,7 @@ def learn_ngrams(docs: DataFrame) -> NgramModel:
         before = np.append(np.uint64(xxhash.xxh3_64_intdigest(END)), words[:-1])
         return np.concatenate([pairs_of(words)[both], mix(before[both], 3)])
 
-    counts = build_filter(words.unionByName(count_keys(docs, frequent_pairs).where("n > 1")))
+    counts = build_filter(words.where("n > 1").unionByName(count_keys(docs, frequent_pairs).where("n > 1")))
     return NgramModel(words, total.tokens or 0, total.distinct, frequent, counts)
 
 

@@ -122,7 +122,7 @@ def runs_of(texts: DataFrame, length: int) -> DataFrame:
 def edge_suffixes(texts: DataFrame, length: int) -> DataFrame:
     """The suffixes that start in the given runs: their leading bytes and a hash of their first ``length`` bytes.
 
-    ``texts`` has ``text_key``, ``text`` and ``runs``.  Suffixes that a task meets
+    ``texts`` has ``text_key``, ``row`` with the text in it, and ``runs``.  Suffixes that a task meets
     twice are settled and leave one as evidence, so the result has each at most
     once per task and block.
     """
@@ -149,7 +149,7 @@ def edge_suffixes(texts: DataFrame, length: int) -> DataFrame:
     def list_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, held, done = [], 0, None
         for batch in batches:
-            for key, text, runs in zip(*(batch.column(c) for c in ("text_key", "text", "runs"))):
+            for key, text, runs in zip(batch.column("text_key"), batch.column("row").field("text"), batch.column("runs")):
                 key = key.as_py()
                 if key == done:  # a copy of the text before
                     continue
@@ -203,7 +203,7 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     several = stretches.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("anchor")
     edges = (stretches.join(several, "anchor", "left_semi").select("one.*")
              .groupBy("text_key").agg(F.collect_set(F.struct("first", "last")).alias("runs")))
-    suffixes = edge_suffixes(texts.join(edges, "text_key").select("text_key", "row.text", "runs"), length)
+    suffixes = edge_suffixes(texts.join(edges, "text_key").select("text_key", "row", "runs"), length)
     at_edges = suffixes.repartitionByRange("lead", "digest").mapInArrow(
         repeated_in_bucket, "text_key long, first long, last long")
     whole = candidates.join(stretches.where("uses > 1").select("anchor", "stretch"), ["anchor", "stretch"], "left_semi")
