@@ -27,7 +27,7 @@ PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 WORDS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 # Words and pairs remembered per worker process, about 500 MB; each memory starts afresh beyond it.
 REMEMBERED_WORDS = 1_000_000
-REMEMBERED_PAIRS = 2_000_000
+REMEMBERED_PAIRS = 500_000
 
 
 class ByteBpe:
