@@ -89,12 +89,14 @@ def test_feed_ingest_rereading_adds_nothing(spark, data_root, scratch):
     feed_path = f"{data_root}/odd/request_feed.parquet"
     requests, quarantine = f"{scratch}/feed_requests", f"{scratch}/feed_quarantine"
     jobs.run_ingest_request_feed(spark, feed_path, requests, quarantine)
+    set_aside = spark.read.parquet(quarantine).count()
     first = spark.read.parquet(requests).count()
     jobs.run_ingest_request_feed(spark, feed_path, requests, quarantine)
     table = spark.read.parquet(requests)
     assert table.count() == first == table.select("event_id").distinct().count()
     assert first == queries.ingest_request_feed(spark, f"{data_root}/odd").count()
     assert spark.read.parquet(quarantine).where(F.col("reason").isNull()).count() == 0
+    assert spark.read.parquet(quarantine).count() == set_aside > 0
 
 
 def test_store_rewrites(spark, odd_tables, scratch):

@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from weblens.functions.parsing import with_request_fields
 from weblens.operators import ingest
 
 # Invented log lines, one per case; line 10 is cut short and line 11 is empty.
@@ -105,3 +106,9 @@ def test_each_line_in_exactly_one_table(lines):
 def test_quality_report(lines):
     (row,) = ingest.ingest_quality_report(lines).collect()
     assert (row.n_lines, row.n_well_formed, row.n_malformed, row.n_hits) == (13, 8, 5, 6)
+
+
+def test_a_line_end_after_the_clock_spoils_it(spark):
+    text = 'a - - [11/Mar/2024:10:00:00\x85 +0100] "GET / HTTP/1.1" 200 5'
+    row = spark.createDataFrame([(text,)], "value string").transform(with_request_fields).first()
+    assert row.ts is None and row.status == 200

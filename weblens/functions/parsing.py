@@ -22,12 +22,12 @@ WHITE_SPACE_RUN = r"[ \t\r\n\x0B\f]+"
 MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
 
 # day (1-2 digits) / month abbreviation / 4-digit year : HH : mm : ss
-WALL_CLOCK_PATTERN = r"^(\d{1,2})/([A-Za-z]{3})/(\d{4}):(\d{2}):(\d{2}):(\d{2})$"
+WALL_CLOCK_PATTERN = r"^(\d{1,2})/([A-Za-z]{3})/(\d{4}):(\d{2}):(\d{2}):(\d{2})\z"
 
 # A UTC offset written as a sign and four digits, hhmm.
-OFFSET_PATTERN = r"^([+-])(\d{2})(\d{2})$"
+OFFSET_PATTERN = r"^([+-])(\d{2})(\d{2})\z"
 
-DIGITS_PATTERN = r"^[0-9]+$"
+DIGITS_PATTERN = r"^[0-9]+\z"
 
 # The typed fields of a request, in output order.
 REQUEST_FIELDS = ["host", "ts", "utc_offset", "method", "path", "protocol", "status", "bytes"]

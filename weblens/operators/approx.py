@@ -28,11 +28,14 @@ def approx_distinct_hosts(hits: DataFrame, rsd: float = DISTINCT_RSD) -> DataFra
             .agg(F.approx_count_distinct("host", rsd).cast("double").alias("n_hosts_est")))
 
 
-def approx_hosts_per_behaviour(sessions: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Per page set: exact session count and estimated distinct hosts."""
-    return sessions.groupBy("pages").agg(
-        F.count(F.lit(1)).alias("n_occurrences"),
-        F.approx_count_distinct("host", rsd).cast("double").alias("n_hosts_est"))
+def approx_hosts_per_behaviour(sessions: DataFrame) -> DataFrame:
+    """Per page set: its sessions and distinct hosts.
+
+    Most page sets have a few hosts, so counting them takes less than a sketch
+    for each set would, and is exact.
+    """
+    return behaviour_host_counts(sessions).select(
+        "pages", "n_occurrences", F.col("n_hosts").cast("double").alias("n_hosts_est"))
 
 
 def approx_gap_quantiles(details: DataFrame, qs: tuple[float, ...] = (0.5, 0.9, 0.99),

@@ -19,7 +19,7 @@ FEED_COLUMNS = ["event_id", "host", "ts", "utc_offset", "method", "path", "proto
 
 def trimmed_host() -> Column:
     """The host without leading and trailing ASCII spaces."""
-    return F.regexp_replace(F.col("host"), r"^ +| +$", "")
+    return F.trim("host")
 
 
 def invalid_reason() -> Column:

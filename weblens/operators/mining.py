@@ -148,8 +148,10 @@ def behaviour_host_components(sessions: DataFrame, min_pages: int = 2) -> DataFr
     Every host with a session gets a row; ``component`` is the smallest host
     of its connected component (itself when it has no link).
     """
+    checkpoint_dir(sessions.sparkSession)
     nodes = sessions.select(F.col("host").alias("node")).distinct()
-    edges = shared_behaviour_edges(sessions, min_pages)
+    # Every round reads the edges, so the sessions behind them are built only once.
+    edges = shared_behaviour_edges(sessions, min_pages).checkpoint()
     return connected_components(nodes, edges).select(
         F.col("node").alias("host"), "component")
 

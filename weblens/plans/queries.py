@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weblens.operators import approx, behaviours, feed, ingest, loading, mining, robots, sessions, traffic
+from weblens.operators import approx, behaviours, feed, ingest, loading, mining, robots, sessions, traffic, visits
 from weblens.operators import store as store_ops
 from weblens.plans import jobs, reports
 from weblens.sources import sinks
@@ -23,6 +23,8 @@ from weblens.sources.workspace import scratch_path
 
 ONE_HOUR = reports.ONE_HOUR
 REPORT_COOLDOWN_S = reports.REPORT_COOLDOWN_S
+# The site whose own pages count as referers.
+SITE = "www.tallowfen.example.org"
 
 
 # -- shared inputs -----------------------------------------------------------
@@ -177,9 +179,9 @@ def report_host_behaviours_counted(spark: SparkSession, tables_dir: str) -> Data
 
 def report_host_behaviours_humans(spark: SparkSession, tables_dir: str) -> DataFrame:
     labelled = robots.latest_labels(read_table(spark, tables_dir, "host_labels"), "is_robot")
-    hits = log_hits(spark, tables_dir).join(
+    human = sessions.session_pages(log_hits(spark, tables_dir), ONE_HOUR).join(
         labelled.where(F.col("is_robot") == 1).select("host"), "host", "left_anti")
-    return behaviours.host_behaviour_report(sessions.session_pages(hits, ONE_HOUR))
+    return behaviours.host_behaviour_report(human)
 
 
 def report_first_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -329,3 +331,22 @@ def session_length_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def crawler_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.crawler_coverage(log_hits(spark, tables_dir), read_table(spark, tables_dir, "host_labels"))
+
+
+# -- visits ------------------------------------------------------------------
+
+def referer_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visits.referer_transitions(read_table(spark, tables_dir, "combined_lines"), SITE)
+
+
+def proxy_agent_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visits.proxy_agent_sessions(read_table(spark, tables_dir, "combined_lines"),
+                                       read_table(spark, tables_dir, "proxy_hosts"), ONE_HOUR)
+
+
+def host_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visits.host_retention_cohorts(log_hits(spark, tables_dir))
+
+
+def peak_concurrent_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visits.peak_concurrent_sessions(log_hits(spark, tables_dir), ONE_HOUR)

@@ -56,7 +56,15 @@ HOST_LABELS_SCHEMA = T.StructType([
     T.StructField("labeled_at", T.TimestampType()),
 ])
 
+PROXY_HOSTS_SCHEMA = T.StructType([
+    T.StructField("host", T.StringType()),
+    T.StructField("network", T.StringType()),
+    T.StructField("listed_at", T.TimestampType()),
+])
+
 SCHEMAS = {
+    "combined_lines": LOG_LINES_SCHEMA,
+    "proxy_hosts": PROXY_HOSTS_SCHEMA,
     "log_lines": LOG_LINES_SCHEMA,
     "request_feed": REQUEST_FEED_SCHEMA,
     "session_store": SESSION_STORE_SCHEMA,
