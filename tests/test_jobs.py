@@ -103,14 +103,19 @@ def test_store_rewrites(spark, odd_tables, scratch):
     store = f"{scratch}/store"
     read_table(spark, odd_tables, "session_store").write.parquet(store)
     jobs.run_compact_session_store(spark, store)
-    compacted = spark.read.parquet(store)
-    assert Counter(spark_rows(compacted)) == Counter(spark_rows(queries.compact_session_store(spark, odd_tables)))
+    compacted = Counter(spark_rows(jobs.read_current_store(spark, store)))
+    assert compacted == Counter(spark_rows(queries.compact_session_store(spark, odd_tables)))
     lines = read_log_lines(spark, odd_tables)
+    failing = lines.withColumn("value", F.when(F.col("line_no") == 2, F.raise_error(F.lit("disk lost")).cast("string"))
+                               .otherwise(F.col("value")))
+    with pytest.raises(Exception, match="disk lost"):
+        jobs.run_merge_session_store(spark, failing, store)
+    assert Counter(spark_rows(jobs.read_current_store(spark, store))) == compacted
     jobs.run_merge_session_store(spark, lines, store)
-    once = Counter(spark_rows(spark.read.parquet(store).drop("written_at")))
+    once = Counter(spark_rows(jobs.read_current_store(spark, store).drop("written_at")))
+    assert once == Counter(spark_rows(queries.merge_session_store(spark, odd_tables)))
     jobs.run_merge_session_store(spark, lines, store)
-    twice = Counter(spark_rows(spark.read.parquet(store).drop("written_at")))
-    assert once == twice
+    assert once == Counter(spark_rows(jobs.read_current_store(spark, store).drop("written_at")))
 
 
 def test_incremental_ingest_recovers_and_reruns_cleanly(spark, sf001, scratch):

@@ -7,7 +7,10 @@ session); c tests the strict cooldown; e has duplicate hits.
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import pytest
+from pyspark.sql import functions as F
 
 from weblens.operators import behaviours as B
 from weblens.operators import sessions as S
@@ -160,30 +163,39 @@ def test_single_window_operators(sessions):
     assert pages[("a", 0)] == 2 and pages[("e", 5)] == 1
 
 
-def test_novel_sessions_match_a_greedy_walk(spark, sf001):
-    from collections import defaultdict
-
-    from weblens.plans import queries
-
-    sessions = queries.log_sessions(spark, sf001).collect()
+def greedy_walk(sessions) -> set:
+    """``(host, session_start)`` kept by walking each host's sessions in order."""
     by_host = defaultdict(list)
-    for r in sessions:
+    for r in sessions.collect():
         by_host[r.host].append((r.session_start, r.pages))
-    want = set()
+    kept = set()
     for host, rows in by_host.items():
         seen = set()
-        for i, (start, pages) in enumerate(sorted(rows)):
-            if i == 0 or not seen.intersection(pages):
-                want.add((host, start))
+        for start, pages in sorted(rows):
+            if not seen.intersection(pages):
+                kept.add((host, start))
                 seen.update(pages)
-    got = {(r.host, r.session_start) for r in queries.novel_sessions(spark, sf001).collect()}
-    assert got == want
+    return kept
 
 
-def test_novel_sessions_streaming_pass_agrees(spark, sf001):
+def test_novel_sessions_match_a_greedy_walk(spark, sf001):
     from weblens.plans import queries
 
-    sessions = queries.log_sessions(spark, sf001)
-    in_rows = {(r.host, r.session_start) for r in S.novel_sessions(sessions).collect()}
-    streamed = {(r.host, r.session_start) for r in S.novel_sessions(sessions, row_limit=-1).collect()}
-    assert in_rows == streamed
+    got = {(r.host, r.session_start) for r in queries.novel_sessions(spark, sf001).collect()}
+    assert got == greedy_walk(queries.log_sessions(spark, sf001))
+
+
+def test_novel_sessions_of_a_busy_host(spark):
+    """One made-up host holds a third of all sessions, some of them linked in long chains."""
+    n = F.col("id")
+    page = [F.concat(F.lit("/"), (F.pmod(F.xxhash64(n, F.lit(i)), F.lit(400))).cast("string")) for i in range(3)]
+    sessions = spark.range(3000).select(
+        F.when(n % 3 == 0, "busy").otherwise(F.concat(F.lit("h"), n % 97)).alias("host"),
+        (n * 3600).alias("session_start"), F.array_sort(F.array_distinct(F.array(*page))).alias("pages"))
+    got = [(r.host, r.session_start) for r in S.novel_sessions(sessions).collect()]
+    assert len(got) == len(set(got)) and set(got) == greedy_walk(sessions)
+
+
+def test_novel_sessions_of_no_sessions(spark):
+    nothing = spark.createDataFrame([], "host string, session_start long, pages array<string>")
+    assert S.novel_sessions(nothing).collect() == []

@@ -39,6 +39,7 @@ from pyspark.sql import functions as F
 
 from weblens.functions.chains import chain_starts
 from weblens.functions.parsing import time_bucket
+from weblens.sources.workspace import scratch_path
 
 DEFAULT_LENGTH_S = 3600
 
@@ -90,22 +91,30 @@ def sessionize_counted(hits: DataFrame, counts: dict, length_s: int = DEFAULT_LE
     return assign_sessions(combined, session_starts(combined, length_s), length_s)
 
 
-def session_pages(hits: DataFrame, length_s: int = DEFAULT_LENGTH_S) -> DataFrame:
-    """One row per anchored session: ``(host, session_start, pages)``.
+def pages_of_sessions(hits: DataFrame, starts: DataFrame, length_s: int) -> DataFrame:
+    """``(host, session_start, pages)`` for the given ``starts`` of sessions ``length_s`` long.
 
     ``pages`` holds the distinct paths of the session's hits, sorted by UTF-8
-    bytes; it is the session's *behaviour*.
+    bytes.  Hits are reduced to one row per host, bucket and path before they
+    meet the starts.
     """
-    buckets = _start_buckets(session_starts(hits, length_s), length_s)
     spans = (hits.groupBy("host", time_bucket(F.col("t"), length_s).alias("bucket"), "path")
              .agg(F.min("t").alias("lo"), F.max("t").alias("hi")))
     start = F.col("session_start")
-    return (spans.join(buckets, ["host", "bucket"])
+    return (spans.join(_start_buckets(starts, length_s), ["host", "bucket"])
             .where((F.col("lo") < start + F.lit(length_s)) & (F.col("hi") >= start))
             .groupBy("host", "session_start")
             .agg(F.array_sort(F.collect_set("path")).alias("pages")))
 
 
+def session_pages(hits: DataFrame, length_s: int = DEFAULT_LENGTH_S) -> DataFrame:
+    """One row per anchored session: ``(host, session_start, pages)``.
+
+    The sorted distinct pages are the session's *behaviour*.
+    """
+    return pages_of_sessions(hits, session_starts(hits, length_s), length_s)
+
+
 def idle_bucket_starts(hits: DataFrame, idle_s: int = DEFAULT_LENGTH_S) -> DataFrame:
     """``(host, bucket, session_start)``: the idle session of each active ``idle_s`` bucket.
 
@@ -188,32 +197,22 @@ def session_details(sessions: DataFrame) -> DataFrame:
     """Sessions with ``session_no``, ``n_sessions``, ``gap_s`` and ``n_pages``.
 
     ``gap_s`` is the time since the host's previous session *start*, null for
-    its first session.  The window is per host; a host has at most one
-    session per ``length_s`` of its logged span.
+    its first session.  The windows are per host and share one shuffle; a host
+    has at most one session per ``length_s`` of its logged span.
     """
-    w = Window.partitionBy("host").orderBy("session_start")
-    return sessions.select(
-        "host", "session_start", "pages",
-        F.row_number().over(w).cast("int").alias("session_no"),
-        F.count(F.lit(1)).over(Window.partitionBy("host")).alias("n_sessions"),
-        (F.col("session_start") - F.lag("session_start").over(w)).alias("gap_s"),
-        F.size("pages").alias("n_pages"),
-    )
+    detailed = session_page_count(session_gaps(session_count(session_number(sessions))))
+    return detailed.select("host", "session_start", "pages", "session_no", "n_sessions", "gap_s", "n_pages")
 
 
 def first_sessions(hits: DataFrame, length_s: int = 86_400) -> DataFrame:
     """Each host's first anchored session: ``(host, session_start, pages)``.
 
-    Hits are first reduced to each path's earliest time per host; a window
-    over those rows puts the host's first hit on each of them, so only the
-    paths of the first session are ever gathered into one row.
+    It opens at the host's first hit, a map-side minimum.  A busy host's paths
+    are spread over its time buckets, and only those of the first session are
+    gathered into one row.
     """
-    first_seen = hits.groupBy("host", "path").agg(F.min("t").alias("first_t"))
-    with_start = first_seen.withColumn(
-        "session_start", F.min("first_t").over(Window.partitionBy("host")))
-    return (with_start.where(F.col("first_t") < F.col("session_start") + F.lit(length_s))
-            .groupBy("host", "session_start")
-            .agg(F.array_sort(F.collect_list("path")).alias("pages")))
+    starts = hits.groupBy("host").agg(F.min("t").alias("session_start"))
+    return pages_of_sessions(hits, starts, length_s)
 
 
 def host_timeline(hits: DataFrame) -> DataFrame:
@@ -247,72 +246,36 @@ def long_gap_sessions(details: DataFrame, min_gap_s: int = 3600) -> DataFrame:
     return details.where(gap.isNull() | (gap > F.lit(min_gap_s)))
 
 
-# Above this many shared page entries a host is folded by the streaming pass.
-NOVEL_ROW_LIMIT = 200_000
-
-
-def _novel_fold_in_row(reduced: DataFrame) -> DataFrame:
-    """Greedy fold per host over ``(session_start, shared)`` gathered into one row."""
-    per_host = reduced.groupBy("host").agg(
-        F.array_sort(F.collect_list(F.struct("session_start", "shared"))).alias("s"))
-    init = F.struct(F.array().cast("array<string>").alias("seen"),
-                    F.array().cast("array<bigint>").alias("kept"))
-
-    def step(acc, x):
-        fresh = (F.size(acc["kept"]) == 0) | ~F.coalesce(F.arrays_overlap(acc["seen"], x["shared"]),
-                                                         F.lit(False))
-        return F.when(fresh, F.struct(F.array_union(acc["seen"], x["shared"]).alias("seen"),
-                                      F.array_append(acc["kept"], x["session_start"]).alias("kept"))
-                      ).otherwise(acc)
-
-    return per_host.select("host", F.explode(F.aggregate("s", init, step)["kept"]).alias("session_start"))
-
-
-def novel_sessions(sessions: DataFrame, row_limit: int = NOVEL_ROW_LIMIT) -> DataFrame:
+def novel_sessions(sessions: DataFrame) -> DataFrame:
     """Per host, sessions sharing no page with any session kept before them.
 
-    Only pages that occur in two or more of a host's sessions can make two
-    sessions overlap, so the greedy walk in start order looks at those shared
-    pages alone.  Hosts whose shared pages fit in one row are folded in the
-    JVM; the few hosts with more (busy proxies, crawlers) stream through a
-    sorted per-partition pass that keeps only their seen paths in memory.
-    Kept sessions then join back to their full page sets.
+    The walk in start order is decided in rounds over rows of
+    ``(host, path, session_start)``.  A session that is the earliest open one on
+    each of its pages has nothing kept before it to clash with, so it is kept;
+    every open session sharing a page with it is dropped.  Both leave, and the
+    next round looks at the rest.  A busy host is spread over its paths, and
+    each round decides at least the first open session of every host.
+
+    Runs when called: the sessions and each round's open rows are checkpointed.
     """
-    exploded = sessions.select("host", "session_start", F.explode("pages").alias("path"))
-    shared_paths = (exploded.groupBy("host", "path").agg(F.count(F.lit(1)).alias("k"))
-                    .where(F.col("k") >= 2).select("host", "path"))
-    shared = (exploded.join(shared_paths, ["host", "path"])
-              .groupBy("host", "session_start").agg(F.collect_list("path").alias("shared")))
-    reduced = (sessions.select("host", "session_start").join(shared, ["host", "session_start"], "left")
-               .select("host", "session_start",
-                       F.coalesce("shared", F.array().cast("array<string>")).alias("shared")))
-    volume = reduced.groupBy("host").agg(F.sum(F.size("shared")).alias("volume"))
-    tagged = reduced.join(volume, "host")
-    light = _novel_fold_in_row(tagged.where(F.col("volume") <= row_limit).drop("volume"))
-
-    def fold_sorted(batches):
-        # Defined here so Spark ships it to the Python workers by value.
-        import pandas as pd
-
-        host, seen = None, set()
-        for pdf in batches:
-            keep = []
-            for h, paths in zip(pdf["host"], pdf["shared"]):
-                first = h != host
-                if first:
-                    host, seen = h, set()
-                paths = set(paths)
-                fresh = first or seen.isdisjoint(paths)
-                if fresh:
-                    seen |= paths
-                keep.append(fresh)
-            yield pd.DataFrame({"host": pdf["host"][keep], "session_start": pdf["session_start"][keep]})
-
-    heavy = (tagged.where(F.col("volume") > row_limit).drop("volume")
-             .repartition("host").sortWithinPartitions("host", "session_start")
-             .mapInPandas(fold_sorted, "host string, session_start bigint"))
-    return light.unionByName(heavy).join(sessions.select("host", "session_start", "pages"),
-                                         ["host", "session_start"])
+    spark = sessions.sparkSession
+    kept_path = scratch_path(spark, "novel-sessions")
+    sessions = sessions.select("host", "session_start", "pages").checkpoint()
+    undecided = sessions.select("host", "session_start", F.explode("pages").alias("path")).checkpoint()
+    while True:
+        earliest = undecided.groupBy("host", "path").agg(F.min("session_start").alias("earliest"))
+        marked = undecided.join(earliest, ["host", "path"])
+        kept = (marked.groupBy("host", "session_start")
+                .agg(F.bool_and(F.col("session_start") == F.col("earliest")).alias("leads"))
+                .where("leads").select("host", "session_start").checkpoint())
+        kept.write.mode("append").parquet(kept_path)
+        # A page led by a kept session settles every session on it, the kept one included.
+        decided = (marked.join(kept.withColumnRenamed("session_start", "earliest"), ["host", "earliest"])
+                   .select("host", "session_start").distinct())
+        undecided = undecided.join(decided, ["host", "session_start"], "left_anti").checkpoint()
+        if undecided.isEmpty():
+            break
+    return spark.read.parquet(kept_path).join(sessions, ["host", "session_start"])
 
 
 def behaviour_cooldown(details: DataFrame, cooldown_s: int = 385_000) -> DataFrame:

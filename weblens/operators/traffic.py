@@ -59,11 +59,10 @@ def hourly_traffic_by_class(requests: DataFrame, labels: DataFrame) -> DataFrame
     klass = (F.when(F.col("is_robot") == 1, F.lit("robot"))
              .when(F.col("is_robot") == 0, F.lit("person")).otherwise(F.lit("unlabelled")))
     hour = (F.pmod(epoch_seconds(F.col("ts")), F.lit(86_400)) / F.lit(3600)).cast("int")
-    tagged = requests.join(latest, "host", "left").select(
-        hour.alias("hour"), klass.alias("host_class"), "host", (F.col("status") == 200).alias("ok"))
-    per_host = tagged.groupBy("hour", "host_class", "host").agg(
-        F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("ok"), 1)).alias("h"))
-    return per_host.groupBy("hour", "host_class").agg(
+    # At most 24 rows a host meet the labels.
+    per_host = requests.groupBy("host", hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("status") == 200, 1)).alias("h"))
+    return per_host.join(latest, "host", "left").groupBy("hour", klass.alias("host_class")).agg(
         F.sum("n").alias("n_requests"), F.sum("h").alias("n_hits"), F.count(F.lit(1)).alias("n_hosts"))
 
 
@@ -97,8 +96,8 @@ def crawler_coverage(hits: DataFrame, labels: DataFrame) -> DataFrame:
     """
     robots = latest_labels(labels, "is_robot").where(F.col("is_robot") == 1).select("host")
     site_paths = hits.select("path").distinct().count()
-    per_path = hits.join(robots, "host").groupBy("host", "path").agg(F.count(F.lit(1)).alias("n"))
-    return per_path.groupBy("host").agg(
+    per_path = hits.groupBy("host", "path").agg(F.count(F.lit(1)).alias("n"))
+    return per_path.join(robots, "host").groupBy("host").agg(
         F.count(F.lit(1)).alias("n_paths"),
         (F.count(F.lit(1)) / F.lit(max(site_paths, 1))).alias("coverage"),
         F.sum(F.when(F.col("path") == "/robots.txt", F.col("n")).otherwise(0)).alias("n_robots_txt"))

@@ -7,9 +7,10 @@ commit was not recorded in the checkpoint) nothing is lost or written twice:
 
 * log lines go to ``kind=request`` / ``kind=quarantine`` partitions that also
   carry the batch id, and a batch replaces only its own partitions;
-* feed events are kept only when no earlier batch stored their
-  ``event_id``, checked against the day partitions the batch touches, so
-  redeliveries - even days later - add nothing; a batch replaces only its
+* a feed row is kept only when no earlier batch stored a delivery of its event
+  received before it, checked against the day partitions the batch touches.
+  Redeliveries - even days later - add nothing, and files may arrive in any
+  order: readers take each event's earliest delivery.  A batch replaces only its
   own partitions of the events table.
 """
 
@@ -18,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from weblens.operators import feed as feed_ops
 from weblens.operators import ingest
@@ -35,15 +37,13 @@ def _start(stream: DataFrame, handler, checkpoint_path: str, available_now: bool
     return writer.start()
 
 
-def log_lines_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Log-line files arriving in ``source_dir``, read with the declared schema."""
-    return (spark.readStream.schema(LOG_LINES_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
+# New files that one micro-batch reads at most, unless the caller says otherwise.
+FILES_PER_BATCH = 1000
 
 
-def feed_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Request-feed files arriving in ``source_dir``, read with the declared schema."""
-    return (spark.readStream.schema(REQUEST_FEED_SCHEMA)
+def file_stream(spark: SparkSession, schema: StructType, source_dir: str, files_per_batch: int) -> DataFrame:
+    """Parquet files arriving in ``source_dir``, read with the declared schema."""
+    return (spark.readStream.schema(schema)
             .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
 
 
@@ -56,13 +56,14 @@ def write_log_batch(batch: DataFrame, batch_id: int, output_path: str) -> None:
 
 def stream_ingest_log_lines(spark: SparkSession, source_dir: str, output_path: str,
                             checkpoint_path: str, available_now: bool = True,
-                            processing_time: str | None = None) -> StreamingQuery:
+                            processing_time: str | None = None,
+                            files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
     """Keep the typed requests and quarantine tables at ``output_path`` up to date."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_log_batch(batch, batch_id, output_path)
 
-    return _start(log_lines_stream(spark, source_dir), handle, checkpoint_path, available_now,
-                  processing_time)
+    return _start(file_stream(spark, LOG_LINES_SCHEMA, source_dir, files_per_batch), handle, checkpoint_path,
+                  available_now, processing_time)
 
 
 def read_streamed_requests(spark: SparkSession, output_path: str) -> DataFrame:
@@ -79,50 +80,51 @@ def new_feed_events(spark: SparkSession, batch: DataFrame, batch_id: int, events
     """Write one feed batch and return its events that no earlier batch delivered.
 
     Invalid rows go to the quarantine under this batch's partition.  Valid
-    rows are reduced to the earliest delivery per ``event_id``; events already
-    stored by an *earlier* batch are dropped (only the day partitions the
-    batch touches are read), and the rest replace this batch's partitions of
-    the events table.  Replaying the batch therefore rewrites the same rows.
+    rows are reduced to the earliest delivery per ``event_id``.  Those received
+    before every stored delivery of their event, or whose event is new, replace
+    this batch's partitions of the events table; only the day partitions the
+    batch touches are read.  Replaying the batch therefore rewrites the same
+    rows.  Deliveries of an event differ in ``received_at`` alone.
     """
     validated = feed_ops.validate_feed(batch).cache()
     (validated.where(F.col("reason").isNotNull()).withColumn("batch", F.lit(batch_id))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch").parquet(quarantine_path))
     events = feed_ops.first_deliveries(validated.where(F.col("reason").isNull()).drop("reason"))
-    events = events.withColumn("day", _day("ts")).withColumn("batch", F.lit(batch_id)).checkpoint()
+    events = events.withColumn("day", _day("ts")).checkpoint()
+    validated.unpersist()
     # One value per calendar day the batch touches: a handful, used to prune partitions.
     days = [r.day for r in events.select("day").distinct().collect()]
-    if days:
-        stored = read_parquet_if_exists(spark, events_path)
-        if stored is not None:
-            seen = (stored.where(F.col("day").isin(days) & (F.col("batch") < batch_id))
-                    .select("event_id", "day"))
-            events = events.join(seen, ["event_id", "day"], "left_anti")
-        events = events.checkpoint()
-        (events.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day", "batch").parquet(events_path))
-    validated.unpersist()
-    return events
+    stored = read_parquet_if_exists(spark, events_path)
+    if stored is None:
+        events = events.withColumn("seen_at", F.lit(None).cast("timestamp"))
+    else:
+        seen = (stored.where(F.col("day").isin(days) & (F.col("batch") < batch_id))
+                .groupBy("event_id", "day").agg(F.min("received_at").alias("seen_at")))
+        events = events.join(seen, ["event_id", "day"], "left").checkpoint()
+    is_new = F.col("seen_at").isNull()
+    (events.where(is_new | (F.col("received_at") < F.col("seen_at"))).drop("seen_at")
+     .withColumn("batch", F.lit(batch_id))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day", "batch").parquet(events_path))
+    return events.where(is_new).drop("seen_at")
 
 
 def stream_ingest_request_feed(spark: SparkSession, source_dir: str, requests_path: str,
                                quarantine_path: str, checkpoint_path: str,
                                available_now: bool = True,
-                               processing_time: str | None = None) -> StreamingQuery:
-    """Validate and de-duplicate the feed continuously into the requests table.
-
-    Files must arrive in ``received_at`` order, so the first valid delivery
-    of an event is the one kept.
-    """
+                               processing_time: str | None = None,
+                               files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
+    """Validate and de-duplicate the feed continuously into the requests table."""
     checkpoint_dir(spark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new_feed_events(spark, batch, batch_id, requests_path, quarantine_path)
 
-    return _start(feed_stream(spark, source_dir), handle, checkpoint_path, available_now,
-                  processing_time)
+    return _start(file_stream(spark, REQUEST_FEED_SCHEMA, source_dir, files_per_batch), handle, checkpoint_path,
+                  available_now, processing_time)
 
 
 def read_streamed_feed(spark: SparkSession, requests_path: str) -> DataFrame:
-    """Feed events written by ``stream_ingest_request_feed``."""
-    return spark.read.parquet(requests_path).select(*feed_ops.FEED_COLUMNS)
+    """Feed events written by ``stream_ingest_request_feed``: the earliest delivery of each."""
+    return feed_ops.first_deliveries(spark.read.parquet(requests_path).select(*feed_ops.FEED_COLUMNS))

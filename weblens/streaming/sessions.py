@@ -2,23 +2,19 @@
 
 Each micro-batch (in ``foreachBatch``):
 
-1. reduces the batch to feed events no earlier batch delivered (see
-   ``weblens.streaming.ingest.new_feed_events``) and turns them into hits;
-2. stores those hits in a hits table partitioned by ``(bucket, day, batch)``,
-   where ``bucket`` is a hash of the host and ``day`` the UTC day of the hit,
-   replacing only this batch's partitions;
-3. for every host with new hits, finds its last stored session starting at
+1. stores the feed events of the batch and finds those no earlier batch
+   delivered (see ``weblens.streaming.ingest.new_feed_events``);
+2. for every host with new hits, finds its last stored session starting at
    or before its earliest new hit.  Sessions before that one cannot change -
    anchors and idle boundaries only depend on earlier hits - so only the
    host's hits from that start on are sessionized again, and only the days
-   of the hits table from there on are read.  Late hits, days late if need
+   of the events table from there on are read.  Late hits, days late if need
    be, can thus move every later session of their host;
-4. rewrites the touched buckets of the sessions table, and of a table of
-   per-bucket page-set counts, from which the running popularity counts are
-   re-summed.  A host lives in one bucket, so distinct-host counts add up
-   across buckets.
+3. rewrites the touched buckets of the sessions table, where ``bucket`` is a
+   hash of the host, and of a table of per-bucket page-set counts.  A host
+   lives in one bucket, so readers add up distinct-host counts across buckets.
 
-Everything written is derived from the stored hits, so replaying a batch
+Everything written is derived from the stored events, so replaying a batch
 after a failure rewrites the same rows.
 """
 
@@ -30,11 +26,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from weblens.functions.parsing import epoch_seconds
 from weblens.operators import sessions as session_ops
-from weblens.sources.tables import read_parquet_if_exists
+from weblens.operators.feed import FEED_COLUMNS, feed_hits, first_deliveries
+from weblens.sources.tables import REQUEST_FEED_SCHEMA, read_parquet_if_exists
 from weblens.sources.workspace import checkpoint_dir
-from weblens.streaming.ingest import _start, feed_stream, new_feed_events
+from weblens.streaming.ingest import FILES_PER_BATCH, _start, file_stream, new_feed_events
 
 DEFAULT_BUCKETS = 64
 
@@ -60,23 +56,16 @@ class SessionState:
         self.root = root.rstrip("/")
         self.events = f"{self.root}/events"
         self.quarantine = f"{self.root}/quarantine"
-        self.hits = f"{self.root}/hits"
         self.sessions = f"{self.root}/sessions"
         self.partials = f"{self.root}/page_set_partials"
-        self.popularity = f"{self.root}/popularity"
         self.checkpoint = f"{self.root}/_checkpoint"
 
 
-def update_sessions(spark: SparkSession, new_hits: DataFrame, batch_id: int, state: SessionState,
+def update_sessions(spark: SparkSession, new_hits: DataFrame, state: SessionState,
                     sessionize: Callable[[DataFrame], DataFrame], n_buckets: int) -> None:
-    """Fold one batch of hits ``(host, t, path)`` into the session tables."""
-    hits = (new_hits.select("host", "t", "path")
-            .withColumn("bucket", host_bucket(n_buckets))
-            .withColumn("day", F.floor(F.col("t") / F.lit(86_400)).cast("int")))
-    (hits.withColumn("batch", F.lit(batch_id))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket", "day", "batch").parquet(state.hits))
-    touched = hits.groupBy("bucket", "host").agg(F.min("t").alias("t_new")).cache()
+    """Bring the session tables up to date with hits whose events are already stored."""
+    touched = (new_hits.groupBy("host").agg(F.min("t").alias("t_new"))
+               .withColumn("bucket", host_bucket(n_buckets)).cache())
     # At most n_buckets values, used to prune partitions.
     buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
     if not buckets:
@@ -96,12 +85,12 @@ def update_sessions(spark: SparkSession, new_hits: DataFrame, batch_id: int, sta
         kept = (marked.where(F.col("touched").isNull() | (F.col("session_start") < F.col("s0")))
                 .drop("s0", "touched"))
     # Hits needed start at the kept session start, or at the earliest new hit when the
-    # host has no session before it; older days of the hits table are not read.
-    redo = redo.withColumn("lb", F.coalesce("s0", "t_new")).cache()
-    first_day = redo.agg(F.min(F.floor(F.col("lb") / F.lit(86_400)))).first()[0]
-    stored = spark.read.parquet(state.hits).where(
-        F.col("bucket").isin(buckets) & (F.col("day") >= F.lit(int(first_day))))
-    again = (stored.join(redo.select("bucket", "host", "lb"), ["bucket", "host"])
+    # host has no session before it; older days of the events table are not read.
+    redo = redo.select("host", "s0", F.coalesce("s0", "t_new").alias("lb")).cache()
+    first_day = redo.agg(F.min(F.floor(F.col("lb") / F.lit(86_400)).cast("int"))).first()[0]
+    stored = spark.read.parquet(state.events).where(F.col("day") >= F.date_from_unix_date(F.lit(first_day)))
+    deliveries = stored.join(redo.select("host"), "host", "left_semi").select(*FEED_COLUMNS)
+    again = (feed_hits(first_deliveries(deliveries)).join(redo.select("host", "lb"), "host")
              .where(F.col("t") >= F.col("lb"))
              .select("host", "t", "path"))
     fresh = sessionize(again).withColumn("bucket", host_bucket(n_buckets))
@@ -111,53 +100,48 @@ def update_sessions(spark: SparkSession, new_hits: DataFrame, batch_id: int, sta
     partials = content.groupBy("bucket", "pages").agg(
         F.count(F.lit(1)).alias("n_occurrences"), F.count_distinct("host").alias("n_hosts"))
     _overwrite_buckets(partials, state.partials)
-    totals = spark.read.parquet(state.partials).groupBy("pages").agg(
-        F.sum("n_occurrences").alias("n_occurrences"), F.sum("n_hosts").alias("n_hosts"))
-    totals.write.mode("overwrite").parquet(state.popularity)
     touched.unpersist()
     redo.unpersist()
 
 
-def feed_hits_of(events: DataFrame) -> DataFrame:
-    """Hits of newly delivered feed events: status 200, ``t`` rounded down to the second."""
-    return events.where(F.col("status") == 200).select(
-        "host", epoch_seconds(F.col("ts")).alias("t"), "path")
-
-
 def _stream_sessions(spark: SparkSession, source_dir: str, state_dir: str,
                      sessionize: Callable[[DataFrame], DataFrame], n_buckets: int,
-                     available_now: bool, processing_time: str | None) -> StreamingQuery:
+                     available_now: bool, processing_time: str | None,
+                     files_per_batch: int) -> StreamingQuery:
     checkpoint_dir(spark)
     state = SessionState(state_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         events = new_feed_events(spark, batch, batch_id, state.events, state.quarantine)
-        update_sessions(spark, feed_hits_of(events), batch_id, state, sessionize, n_buckets)
+        update_sessions(spark, feed_hits(events), state, sessionize, n_buckets)
 
-    return _start(feed_stream(spark, source_dir), handle, state.checkpoint, available_now, processing_time)
+    return _start(file_stream(spark, REQUEST_FEED_SCHEMA, source_dir, files_per_batch), handle, state.checkpoint,
+                  available_now, processing_time)
 
 
 def stream_anchored_sessions(spark: SparkSession, source_dir: str, state_dir: str,
                              length_s: int = 3600, n_buckets: int = DEFAULT_BUCKETS,
                              available_now: bool = True,
-                             processing_time: str | None = None) -> StreamingQuery:
+                             processing_time: str | None = None,
+                             files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
     """Maintain anchored sessions ``(host, session_start, pages)`` of the feed.
 
     Also keeps the running page-set popularity (``read_popularity``).
     """
     return _stream_sessions(spark, source_dir, state_dir,
                             lambda hits: session_ops.session_pages(hits, length_s),
-                            n_buckets, available_now, processing_time)
+                            n_buckets, available_now, processing_time, files_per_batch)
 
 
 def stream_idle_sessions(spark: SparkSession, source_dir: str, state_dir: str,
                          idle_s: int = 3600, n_buckets: int = DEFAULT_BUCKETS,
                          available_now: bool = True,
-                         processing_time: str | None = None) -> StreamingQuery:
+                         processing_time: str | None = None,
+                         files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
     """Maintain inactivity sessions ``(host, session_start, last_t, pages, n_hits)`` of the feed."""
     return _stream_sessions(spark, source_dir, state_dir,
                             lambda hits: session_ops.idle_sessions(hits, idle_s),
-                            n_buckets, available_now, processing_time)
+                            n_buckets, available_now, processing_time, files_per_batch)
 
 
 def read_sessions(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -167,4 +151,5 @@ def read_sessions(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def read_popularity(spark: SparkSession, state_dir: str) -> DataFrame:
     """Running counts ``(pages, n_occurrences, n_hosts)`` over the maintained sessions."""
-    return spark.read.parquet(SessionState(state_dir).popularity)
+    return spark.read.parquet(SessionState(state_dir).partials).groupBy("pages").agg(
+        F.sum("n_occurrences").alias("n_occurrences"), F.sum("n_hosts").alias("n_hosts"))
