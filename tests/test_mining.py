@@ -151,3 +151,17 @@ def test_frequent_sets_and_rules_match_apriori_on_real_sessions(spark, sf001):
         assert abs(r.lift - confidence / (frequent[frozenset([consequent])] / n)) < 1e-9
         assert abs(r.support - frequent[antecedent | {consequent}] / n) < 1e-9
         assert list(r.antecedent) == sorted(antecedent)
+
+
+def test_a_path_that_every_host_fetched(spark):
+    """Made-up hosts that share one path: sizes far apart, and pairs right at the threshold."""
+    from weblens.operators import mining
+
+    sets = {f"h{i:02d}": {"/"} | {f"/{(i // 3) * 100 + j}" for j in range(9 + 4 * (i % 3) + 10 * (i // 12))}
+            for i in range(36)}
+    hits = spark.createDataFrame([(h, p) for h, paths in sets.items() for p in paths], "host string, path string")
+    for threshold in (0.6, 1.0):
+        want = {(a, b) for a in sets for b in sets
+                if a < b and len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])}
+        got = [(r.host_a, r.host_b) for r in mining.similar_host_pairs(hits, threshold).collect()]
+        assert len(got) == len(set(got)) and set(got) == want

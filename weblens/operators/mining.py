@@ -6,8 +6,8 @@
   similarity (Bayardo, Ma and Srikant, "Scaling Up All Pairs Similarity
   Search", WWW 2007): with paths ordered rarest first, two sets with
   Jaccard >= t must share a path among the first ``n - ceil(t n) + 1`` of
-  each, so only hosts sharing such a *prefix* path become candidates, and each
-  candidate is then verified exactly.  Nothing is sampled, so every
+  each, so only hosts of like size sharing such a *prefix* path early enough
+  become candidates, and each candidate is then verified exactly.  Nothing is sampled, so every
   qualifying pair is found.
 * Host communities are connected components found by iterated minimum-label
   propagation with path shortcutting; each round is a join and an aggregate,
@@ -16,9 +16,13 @@
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import IDF, Normalizer
 from pyspark.ml.fpm import FPGrowth
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -78,11 +82,16 @@ def similar_host_pairs(hits: DataFrame, threshold: float = 0.6, min_paths: int =
     ranked = members.join(rarity, "path").withColumn(
         "pos", F.row_number().over(Window.partitionBy("host").orderBy("df", "path")))
     prefix_len = F.col("n") - F.ceil(F.col("n") * F.lit(threshold)) + F.lit(1)
-    prefix = ranked.where(F.col("pos") <= prefix_len).select("host", "path", "n")
-    a, b = prefix.alias("a"), prefix.alias("b")
-    candidates = (a.join(b, (F.col("a.path") == F.col("b.path")) & (F.col("a.host") < F.col("b.host")))
-                  .where((F.col("b.n") >= F.col("a.n") * F.lit(threshold))
-                         & (F.col("a.n") >= F.col("b.n") * F.lit(threshold)))
+    # Similar sets differ in size by at most 1 / threshold, so their size bands are equal or neighbours.
+    band = F.floor(F.log("n") / F.lit(max(1.0001 * math.log(1 / threshold), 1e-9)))
+    prefix = ranked.where(F.col("pos") <= prefix_len).select("host", "path", "n", "pos", band.alias("band"))
+    a = prefix.alias("a")
+    b = prefix.withColumn("band", F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1))).alias("b")
+    # At the first path two sets share, what they can have in common is what is left of the shorter rest.
+    reachable = F.least(F.col("a.n") - F.col("a.pos"), F.col("b.n") - F.col("b.pos")) + 1
+    needed = (F.col("a.n") + F.col("b.n")) * F.lit(threshold / (1 + threshold)) - F.lit(1e-6)
+    candidates = (a.join(b, (F.col("a.path") == F.col("b.path")) & (F.col("a.band") == F.col("b.band"))
+                         & (F.col("a.host") < F.col("b.host")) & (reachable >= needed))
                   .select(F.col("a.host").alias("host_a"), F.col("b.host").alias("host_b"))
                   .distinct())
     # Verify row by row: count the paths each candidate pair shares, no path arrays.
@@ -160,41 +169,34 @@ def behaviour_host_components(sessions: DataFrame, min_pages: int = 2) -> DataFr
 
 
 def host_behaviour_clusters(sessions: DataFrame, k: int = 8, seed: int = 7,
-                            num_features: int = 1024) -> DataFrame:
+                            num_features: int = 1 << 16) -> DataFrame:
     """Cluster hosts by what their sessions contain.
 
     A host is described by the paths of its sessions, each weighted by the
     number of its sessions containing it, plus one token per page set it
-    shows.  Tokens are hashed into ``num_features`` slots and weighted by
-    inverse document frequency over hosts; only then are a host's slots
-    gathered (at most ``num_features`` of them) into an L2-normalised vector,
-    and k-means groups the hosts.  Returns ``(host, cluster, n_sessions)``.
+    shows.  Tokens are hashed into ``num_features`` slots and counted before a
+    host's slots are gathered into a sparse vector.  Weighted by inverse document
+    frequency and normalised, the vectors are grouped by k-means.  Returns
+    ``(host, cluster, n_sessions)``.
     """
     tokens = sessions.select(
         "host",
         F.explode(F.concat(F.col("pages"),
                            F.array(F.concat(F.lit("set:"), F.array_join("pages", " "))))).alias("token"))
     slot = F.pmod(F.xxhash64("token"), F.lit(num_features)).cast("int")
-    weights = tokens.groupBy("host", slot.alias("slot")).agg(F.count(F.lit(1)).alias("tf"))
-    n_hosts = sessions.select("host").distinct().count()
-    idf = weights.groupBy("slot").agg(
-        F.log((F.lit(n_hosts) + 1) / (F.count(F.lit(1)) + 1)).alias("idf"))
-    weighted = weights.join(idf, "slot").select("host", "slot", (F.col("tf") * F.col("idf")).alias("w"))
-    per_host = weighted.groupBy("host").agg(
-        F.array_sort(F.collect_list(F.struct("slot", "w"))).alias("e"))
-    # Dense vector in one pass: zeros up to each occupied slot, then its weight.
-    previous = F.concat(F.array(F.lit(-1)), F.transform(F.slice("e", 1, F.size("e") - 1), lambda x: x["slot"]))
-    runs = F.zip_with("e", previous, lambda x, p: F.concat(
-        F.array_repeat(F.lit(0.0), x["slot"] - p - 1), F.array(x["w"].cast("double"))))
-    tail = F.array_repeat(F.lit(0.0), F.lit(num_features - 1) - F.element_at("e", -1)["slot"])
-    dense = F.concat(F.flatten(runs), tail)
-    norm = F.sqrt(F.aggregate(F.col("v"), F.lit(0.0), lambda acc, x: acc + x * x))
-    vectors = per_host.select("host", dense.alias("v")).select(
-        "host", array_to_vector(F.transform("v", lambda x: F.when(norm > 0, x / norm).otherwise(x)))
-        .alias("features"))
+    counted = tokens.groupBy("host", slot.alias("slot")).agg(F.count(F.lit(1)).cast("double").alias("tf"))
+
+    @F.udf(VectorUDT())
+    def sparse(slots):
+        return Vectors.sparse(num_features, [(s["slot"], s["tf"]) for s in slots])
+
     checkpoint_dir(sessions.sparkSession)
-    vectors = vectors.checkpoint()
+    vectors = counted.groupBy("host").agg(F.collect_list(F.struct("slot", "tf")).alias("slots")).select(
+        "host", sparse("slots").alias("tf")).checkpoint()
     counts = sessions.groupBy("host").agg(F.count(F.lit(1)).alias("n_sessions"))
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
+    model = Pipeline(stages=[
+        IDF(inputCol="tf", outputCol="weighted"),
+        Normalizer(inputCol="weighted", outputCol="features"),
+        KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster")]).fit(vectors)
     clusters = model.transform(vectors).select("host", F.col("cluster").cast("int"))
     return clusters.join(counts, "host")
