@@ -223,12 +223,14 @@ def score_documents(docs: DataFrame, model: NgramModel) -> DataFrame:
                 sizes = np.array(list(map(len, texts)))
                 starts = np.cumsum(sizes) - sizes
                 words = np.concatenate(texts)
-                known = lookup(keys, exact, words)
-                before = np.concatenate([np.append(np.uint64(xxhash.xxh3_64_intdigest(END)), w[:-1]) for w in texts])
-                alone, pair, begun, context = (
-                    counts.counts(distinct)[where] for distinct, where in (
-                        np.unique(k, return_inverse=True) for k in
-                        (words, np.concatenate(list(map(pairs_of, texts))), mix(before, 3), before)))
+                distinct, where = np.unique(words, return_inverse=True)
+                known = lookup(keys, exact, distinct)[where]
+                alone = counts.counts(distinct)[where]
+                # Every text closes with the end that the next one's first word follows, so one step back is the word before.
+                context = np.roll(alone, 1)
+                begun = np.roll(counts.counts(mix(distinct, 3))[where], 1)
+                pairs, where = np.unique(pairs_of(words), return_inverse=True)
+                pair = counts.counts(pairs)[where]
                 context = np.maximum(context, np.maximum(begun, 1))
                 chance = (PAIR_WEIGHT * np.minimum(pair, begun) / context
                           + (1 - PAIR_WEIGHT * begun / context) * (alone + 0.5) / spread)
