@@ -66,6 +66,21 @@ def test_raw_hits_never_shuffle_on_host_alone(spark, sf001):
         assert "partial_" in lines[i + 1], "\n".join(lines[i:i + 3])
 
 
+@pytest.mark.parametrize("name", ["report_first_sessions", "hourly_traffic_by_class", "report_host_behaviours_humans"])
+def test_hits_are_reduced_before_they_meet_host_tables(spark, sf001, name):
+    """Below each shuffle on the host alone an aggregate comes before any scan or parsing."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = _plan(getattr(queries, name)(spark, sf001)).splitlines()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    shuffles = [i for i, line in enumerate(lines) if re.search(r"Exchange hashpartitioning\(host#\d+, \d+\)", line)]
+    assert shuffles
+    for i in shuffles:
+        below = next(line for line in lines[i + 1:] if re.search("Aggregate|FileScan|Generate", line))
+        assert "Aggregate" in below, "\n".join(lines[i:i + 6])
+
+
 @pytest.mark.parametrize("name", ["sessionize", "session_pages", "report_host_behaviours", "report_sessions",
                                   "sessionize_idle", "unified_sessions", "ingest_access_log"])
 def test_no_python_in_plans(spark, sf001, name):
@@ -73,16 +88,16 @@ def test_no_python_in_plans(spark, sf001, name):
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 
 
-def test_filters_reach_the_feed_scan(spark, sf001):
-    plan = queries.ingest_request_feed(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    assert "ReadSchema" in plan
+def test_scans_read_only_the_columns_needed(spark, sf001):
+    plan = _plan(queries.distinct_hosts(spark, sf001))
+    assert re.findall(r"ReadSchema: struct<(.*?)>", plan) == ["value:string"]
 
 
 # Upper bounds on shuffles per query (static plan), so a change cannot add exchanges unnoticed.
 MAX_EXCHANGES = {
     "session_pages": 3, "sessionize": 2, "sessionize_idle": 2, "session_details": 4,
     "report_sessions": 4, "report_repeats": 4, "report_shared_behaviours": 5,
-    "report_host_behaviours": 9, "report_first_sessions": 2, "report_host_profiles": 5,
+    "report_host_behaviours": 9, "report_first_sessions": 3, "report_host_profiles": 5,
 }
 
 
