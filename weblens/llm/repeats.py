@@ -34,7 +34,8 @@ from weblens.sources.workspace import scratch_path
 # Suffixes that a task compares before it passes them on: about 250 MB.
 SUFFIXES_AT_ONCE = 4_000_000
 RUN_COLUMNS = "text_key long, anchor long, stretch long, first long, last long, n long"
-SUFFIX_COLUMNS = "text_key long, lead long, digest long, first long, more long, n long"
+SUFFIX_COLUMNS = "text_key long, lead int, digest long, first long, more long, n long"
+SPAN_COLUMNS = "text_key long, first long, last long"
 
 
 def window_hashes(codes: np.ndarray, length: int) -> np.ndarray:
@@ -89,7 +90,9 @@ def joined_spans(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def batch_of(names: str, columns: list) -> pa.RecordBatch:
-    return pa.record_batch([pa.array(c, pa.int64()) for c in columns], [n.split()[0] for n in names.split(", ")])
+    fields = [f.split() for f in names.split(", ")]
+    return pa.record_batch([pa.array(c, pa.int32() if kind == "int" else pa.int64()) for c, (_, kind) in zip(columns, fields)],
+                           [name for name, _ in fields])
 
 
 def runs_of(texts: DataFrame, length: int) -> DataFrame:
@@ -144,7 +147,7 @@ def edge_suffixes(texts: DataFrame, length: int) -> DataFrame:
             opens = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (at[1:] > at[:-1] + 1)))
             ends = at[np.append(opens[1:] - 1, len(at) - 1)]
             # Spread over the buckets by their own starts; they only pass through.
-            yield batch_of(SUFFIX_COLUMNS, [key[opens], key[opens], at[opens], at[opens], ends - at[opens], np.zeros(len(opens), int)])
+            yield batch_of(SUFFIX_COLUMNS, [key[opens], key[opens] >> 32, at[opens], at[opens], ends - at[opens], np.zeros(len(opens), int)])
 
     def list_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, held, done = [], 0, None
@@ -158,8 +161,8 @@ def edge_suffixes(texts: DataFrame, length: int) -> DataFrame:
                     first, last = run["first"], run["last"]
                     codes = np.frombuffer(raw[first:last + length], "uint8")
                     n = last - first + 1
-                    lead = np.lib.stride_tricks.sliding_window_view(codes, 8)[:n].copy().view(">i8").reshape(-1)
-                    found.append((np.full(n, key), lead.astype("int64"), window_hashes(codes, length).view("int64"),
+                    lead = np.lib.stride_tricks.sliding_window_view(codes, 4)[:n].copy().view(">i4").reshape(-1)
+                    found.append((np.full(n, key), lead.astype("int32"), window_hashes(codes, length).view("int64"),
                                   np.arange(first, last + 1)))
                     held += n
                 if held >= SUFFIXES_AT_ONCE:
@@ -181,7 +184,7 @@ def repeated_in_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     key, lead, digest, first, more, n = (c[order] for c in (key, lead, digest, first, more, n))
     same = (lead[1:] == lead[:-1]) & (digest[1:] == digest[:-1]) & (n[1:] > 0) & (n[:-1] > 0)
     repeated = np.append(same, False) | np.append(False, same) | (n != 1)
-    yield batch_of("text_key, first, last", [c[repeated] for c in (key, first, first + more)])
+    yield batch_of(SPAN_COLUMNS, [c[repeated] for c in (key, first, first + more)])
 
 
 def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
@@ -196,7 +199,9 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     runs = spark.read.parquet(path)
     anchored = runs.where("anchor is not null")
     shared = anchored.groupBy("anchor").agg(F.sum("n").alias("uses")).where("uses > 1").select("anchor")
-    candidates = anchored.join(shared, "anchor", "left_semi")
+    path = scratch_path(spark, "shared-runs")
+    anchored.join(shared, "anchor", "left_semi").write.parquet(path)  # few of all runs, so what follows shuffles little
+    candidates = spark.read.parquet(path)
     stretches = candidates.groupBy("anchor", "stretch").agg(
         F.sum("n").alias("uses"), F.min(F.struct("text_key", "first", "last")).alias("one"))
     # Where an anchor has runs that differ, one of each kind has its suffixes compared.
@@ -205,7 +210,7 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
              .groupBy("text_key").agg(F.collect_set(F.struct("first", "last")).alias("runs")))
     suffixes = edge_suffixes(texts.join(edges, "text_key").select("text_key", "row", "runs"), length)
     at_edges = suffixes.repartitionByRange("lead", "digest").mapInArrow(
-        repeated_in_bucket, "text_key long, first long, last long")
+        repeated_in_bucket, SPAN_COLUMNS)
     whole = candidates.join(stretches.where("uses > 1").select("anchor", "stretch"), ["anchor", "stretch"], "left_semi")
     spans = (whole.select("text_key", "first", "last").unionByName(at_edges)
              .unionByName(runs.where("anchor is null").select("text_key", "first", "last")))
