@@ -99,6 +99,16 @@ def test_feed_ingest_rereading_adds_nothing(spark, data_root, scratch):
     assert spark.read.parquet(quarantine).count() == set_aside > 0
 
 
+def test_feed_rows_without_an_id_are_set_aside_once(spark, data_root, scratch):
+    feed_path, requests, quarantine = (f"{scratch}/{name}" for name in ("feed", "feed_requests", "feed_quarantine"))
+    (spark.read.parquet(f"{data_root}/odd/request_feed.parquet").limit(20)
+     .withColumns({"event_id": F.lit(None).cast("long"), "host": F.lit("")}).write.parquet(feed_path))
+    jobs.run_ingest_request_feed(spark, feed_path, requests, quarantine)
+    set_aside = spark.read.parquet(quarantine).count()
+    jobs.run_ingest_request_feed(spark, feed_path, requests, quarantine)
+    assert spark.read.parquet(quarantine).count() == set_aside == 20
+
+
 def test_store_rewrites(spark, odd_tables, scratch):
     store = f"{scratch}/store"
     read_table(spark, odd_tables, "session_store").write.parquet(store)

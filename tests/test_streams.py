@@ -58,3 +58,11 @@ def test_log_lines(spark, data_root, scratch):
     land_unordered(lines, paths[0], lambda: stream_ingest.stream_ingest_log_lines(spark, *paths))
     want = ingest.classify_lines(lines).where("kind = 'request'").select(*ingest.REQUEST_COLUMNS)
     assert rows(stream_ingest.read_streamed_requests(spark, paths[1])) == rows(want)
+
+
+def test_log_lines_without_a_request(spark, data_root, scratch):
+    lines = read_log_lines(spark, f"{data_root}/sf0.001").limit(5).withColumn("value", F.lit("not a request"))
+    paths = [f"{scratch}/{name}" for name in ("landing", "out", "checkpoint")]
+    lines.write.parquet(paths[0])
+    stream_ingest.stream_ingest_log_lines(spark, *paths).awaitTermination()
+    assert stream_ingest.read_streamed_requests(spark, paths[1]).isEmpty()
