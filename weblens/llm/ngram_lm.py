@@ -1,50 +1,43 @@
-"""A language model small enough to send to every worker.
-
-Word and word-pair counts live in a log-frequency Bloom filter.  A count is
-rounded to a level on a logarithmic scale, and an n-gram is stored once per
-level up to its own.  Asking for level 1, 2, ... until the filter says no gives
-the count back, never too low and seldom too high.  The filter is cut into
-blocks that Spark builds side by side.
+"""Score texts with exact counts of all words and word pairs.
 
 The probability of a word mixes what follows the word before it with how common
 it is at all.
+
+No worker has to hold the counts.  Texts are gathered in chunks.  A chunk sends
+each distinct word and pair once to the part of the key space that it belongs to,
+together with how often the chunk's learning texts hold it.  That part adds up
+the counts of all chunks and answers each.  Parts and chunks have a bounded
+size, so larger corpora only have more of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weblens.sources.workspace import checkpoint_dir
 
-# Each level of the filter holds counts this many times those of the level below.
-BASE = 1.5
-# Bits per stored level, and how many of them each level sets.
-BITS_PER_ENTRY = 10
-PROBES = 5
-BLOCK_BITS = 1 << 20
-# The filter never exceeds this many bytes; beyond it, the rarest n-grams are left out.
-MOST_FILTER_BYTES = 128 << 20
-# Pairs are counted where both words are at least this frequent; rarer ones hardly recur.
-LEAST_WORD_COUNT = 50
-# At most this many words, the most frequent, have their exact counts sent to every worker: 32 MB.
-FREQUENT_WORDS = 2_000_000
+# A chunk is closed once it has this many tokens.
+CHUNK_TOKENS = 2_000_000
+# The key space is cut into parts that get the keys of about this many tokens, and into this many at least.
+PART_TOKENS = 8_000_000
+LEAST_PARTS = 64
 # The weight of the word before.
 PAIR_WEIGHT = 0.3
 # Stands for the end of a text; words hold no line breaks.
 END = b"\n"
+WORD, PAIR = 0, 1
 
 
-def mix(a: np.ndarray, b: np.ndarray | int) -> np.ndarray:
-    """A hash of two 64-bit numbers."""
-    b = np.atleast_1d(np.asarray(b, "uint64"))
+def mix(a: np.ndarray, b: int) -> np.ndarray:
+    """A hash of 64-bit numbers, another one for each ``b``."""
+    b = np.asarray([b], "uint64")
     mixed = (a ^ np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xFF51AFD7ED558CCD) + b * np.uint64(0xC4CEB9FE1A85EC53)
     mixed = (mixed ^ (mixed >> np.uint64(33))) * np.uint64(0xD6E8FEB86659FD93)
     return mixed ^ (mixed >> np.uint64(32))
@@ -56,200 +49,143 @@ def word_hashes(text: str | None) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, [*words, END]), "uint64", len(words) + 1)
 
 
-def pairs_of(words: np.ndarray) -> np.ndarray:
-    """Each word together with the one before it; the first follows the end of a text."""
-    before = np.append(np.uint64(xxhash.xxh3_64_intdigest(END)), words[:-1])
-    return mix(before, 1) ^ mix(words, 2)
-
-
-def level_of(counts: np.ndarray) -> np.ndarray:
-    return 1 + np.floor(np.log(np.maximum(counts, 1)) / np.log(BASE) + 1e-9).astype(int)
-
-
-def count_at(levels: np.ndarray) -> np.ndarray:
-    """The middle of a level's counts; 0 for level 0."""
-    return np.where(levels > 1, BASE ** (levels - 0.5), levels.astype(float))
-
-
-def probe_bits(keys: np.ndarray, level: int) -> Iterator[np.ndarray]:
-    """The bits within its block that each key sets for a level, one probe after the other."""
-    at, step = mix(keys, 2 * level + 3), mix(keys, 2 * level + 4) | np.uint64(1)
-    for probe in range(PROBES):
-        yield ((at + np.uint64(probe) * step) & np.uint64(BLOCK_BITS - 1)).astype("int64")
+def pack(values: np.ndarray) -> bytes:
+    """64-bit numbers, compressed byte by byte: all first bytes, then all second ones, and so on."""
+    return len(values).to_bytes(8, "little") + pa.compress(
+        values.astype("<u8").view("uint8").reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
 
 
-@dataclass
-class CountFilter:
-    """A log-frequency Bloom filter: an array of bits per block."""
+def unpack(packed: pa.BinaryScalar) -> np.ndarray:
+    raw = packed.as_buffer()
+    size = int.from_bytes(raw[:8].to_pybytes(), "little")
+    planes = np.frombuffer(pa.decompress(raw[8:], 8 * size, "zstd"), "uint8").reshape(8, size)
+    return np.ascontiguousarray(planes.T).view("<u8")[:, 0]
 
-    blocks: np.ndarray
 
-    def block_of(self, keys: np.ndarray) -> np.ndarray:
-        return (mix(keys, 0) % np.uint64(len(self.blocks))).astype("int64")
+def code_texts(docs: DataFrame, learned: Column) -> DataFrame:
+    """Whole texts in chunks, one row each.
 
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        """The rounded count of each key, by asking for one level after the other."""
-        levels, asked, level, blocks = np.zeros(len(keys), int), np.arange(len(keys)), 1, self.block_of(keys)
-        while len(asked):
-            held = np.ones(len(asked), bool)
-            for bits in probe_bits(keys[asked], level):
-                held &= (self.blocks[blocks[asked], bits >> 3] >> (bits & 7).astype("uint8") & 1).astype(bool)
-            asked = asked[held]
-            levels[asked] = level
-            level += 1
-        return count_at(levels)
+    ``words`` has the hashes of the chunk's words, the most frequent first, and
+    ``codes`` each token's place there.  ``sizes`` and ``learned`` have a number per
+    text; ``n_learned`` of the ``n_tokens`` tokens are to learn from.
+    """
+    most = CHUNK_TOKENS
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk, rows, held = TaskContext.get().partitionId() << 32, [], 0
+
+        def close() -> pa.RecordBatch:
+            ids, texts, learn = zip(*rows)
+            distinct, where, n = np.unique(np.concatenate(texts), return_inverse=True, return_counts=True)
+            order = np.argsort(-n)
+            place = np.empty(len(order), "int64")
+            place[order] = np.arange(len(order))
+            sizes, learn = np.array(list(map(len, texts))), np.array(learn)
+            packed = [pa.array([pack(v)]) for v in (distinct[order], place[where], sizes, learn)]
+            return pa.record_batch(
+                [pa.array([chunk]), pa.array([ids], pa.list_(id_type)), *packed, pa.array([len(where)]), pa.array([int(sizes @ learn)])],
+                ["chunk", "ids", "words", "codes", "sizes", "learned", "n_tokens", "n_learned"])
 
+        for batch in batches:
+            id_type = batch.column(0).type
+            for doc_id, text, learn in zip(*batch.columns):
+                rows.append((doc_id.as_py(), word_hashes(text.as_py()), learn.as_py()))
+                held += len(rows[-1][1])
+                if held >= most:
+                    yield close()
+                    chunk, rows, held = chunk + 1, [], 0
+        if rows:
+            yield close()
 
-def fill_block(keys: np.ndarray, counts: np.ndarray) -> bytes:
-    levels = level_of(counts)
-    block = np.zeros(BLOCK_BITS, bool)
-    for level in range(1, levels.max(initial=0) + 1):
-        for bits in probe_bits(keys[levels >= level], level):
-            block[bits] = True
-    return np.packbits(block, bitorder="little").tobytes()
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text", F.coalesce(learned, F.lit(False)).cast("int").alias("learned")).mapInArrow(
+        code, f"chunk long, ids array<{kind}>, words binary, codes binary, sizes binary, learned binary, "
+              "n_tokens long, n_learned long")
 
 
-def build_filter(counted: DataFrame) -> CountFilter:
-    """A filter over ``(key, n)``, sized by the levels it has to hold."""
-    checkpoint_dir(counted.sparkSession)
-    counted = counted.checkpoint()
-    log = F.floor(F.log("n") / float(np.log(BASE)) + F.lit(1e-9)).cast("int")
-    by_level = sorted(((r.level + 1, r.keys) for r in counted.groupBy(log.alias("level")).agg(
-        F.count(F.lit(1)).alias("keys")).collect()), reverse=True)
-    entries, least = 0, 1
-    for level, keys in by_level:
-        if (entries + level * keys) * BITS_PER_ENTRY > 8 * MOST_FILTER_BYTES:
-            least = level + 1
-            break
-        entries += level * keys
-    n_blocks = 1 + entries * BITS_PER_ENTRY // BLOCK_BITS
-    layout = CountFilter(np.zeros((n_blocks, 1), "uint8"))
+def distinct_pairs(words: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a word and the one before it, in order, and each token's place among them.
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = batch.column(0).to_numpy().view("uint64")
-            yield pa.record_batch([*batch.columns, pa.array(layout.block_of(keys))], ["key", "n", "block"])
-
-    def fill(rows: pa.Table) -> pa.Table:
-        bits = fill_block(rows.column("key").to_numpy().view("uint64"), rows.column("n").to_numpy())
-        return pa.table({"block": rows.column("block")[:1], "bits": pa.array([bits], pa.binary())})
+    Every text closes with the end that the next one's first word follows, so one
+    step back is always the word before.
+    """
+    return np.unique(np.roll(mix(words, 1)[codes], 1) ^ mix(words, 2)[codes], return_inverse=True)
 
-    placed = counted.where(log >= least - 1).select("key", "n").mapInArrow(place, "key long, n long, block long")
-    blocks = np.zeros((n_blocks, BLOCK_BITS // 8), "uint8")
-    for row in placed.groupBy("block").applyInArrow(fill, "block long, bits binary").collect():
-        blocks[row.block] = np.frombuffer(row.bits, "uint8")
-    return CountFilter(blocks)
 
+def count_keys(coded: DataFrame, parts: int) -> DataFrame:
+    """How often the learning texts of all chunks hold each word and pair of a chunk.
 
-def count_keys(docs: DataFrame, keys_of) -> DataFrame:
-    """``(key, n)`` over whole texts, where ``keys_of`` maps a text's word hashes to the keys to count."""
+    One row per chunk, kind and part of the key space, with the counts ``n`` in the
+    order of the keys.  ``distinct`` adds up to the number of keys learned.
+    """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [keys_of(word_hashes(t.as_py())) for t in batch.column(0)]
-            keys, n = np.unique(np.concatenate(found) if found else np.zeros(0, "uint64"), return_counts=True)
-            yield pa.record_batch([pa.array(keys.view("int64")), pa.array(n)], ["key", "n"])
-
-    return docs.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-
-
-def lookup(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The values of wanted keys in a sorted table; 0 for those it lacks."""
-    if not len(keys):
-        return np.zeros(len(wanted), "int64")
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, values[at], 0)
-
-
-@dataclass
-class NgramModel:
-    """What workers need to score texts."""
-
-    words: DataFrame  # exact count of every word, as (key, n)
-    tokens: int
-    distinct: int
-    frequent: tuple[np.ndarray, np.ndarray]  # keys in order and exact counts of the most frequent words
-    counts: CountFilter  # of words, of pairs, and of all pairs that a word begins, if above 1
-
-
-def learn_ngrams(docs: DataFrame) -> NgramModel:
-    """Count the words and frequent word pairs of all texts."""
-    spark = docs.sparkSession
-    checkpoint_dir(spark)
-    words = count_keys(docs, lambda w: w).checkpoint()
-    total = words.agg(F.sum("n").alias("tokens"), F.count(F.lit(1)).alias("distinct")).first()
-    by_count = words.groupBy("n").agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("n"))
-    room, least = FREQUENT_WORDS, 1
-    for row in by_count.toLocalIterator():  # distinct counts are few: their sum is at most the tokens
-        room -= row.words
-        if room < 0:
-            least = row.n + 1
-            break
-    table = words.where(F.col("n") >= least).toArrow()
-    keys, n = table.column("key").to_numpy().view("uint64"), table.column("n").to_numpy()
-    frequent = keys[np.argsort(keys)], n[np.argsort(keys)]
-    shared = spark.sparkContext.broadcast(frequent)
-
-    def frequent_pairs(words: np.ndarray) -> np.ndarray:
-        """Pairs of words that are both frequent, and the first word's pairs as a whole."""
-        often = lookup(*shared.value, words) >= LEAST_WORD_COUNT
-        both = often & np.append(True, often[:-1])
-        before = np.append(np.uint64(xxhash.xxh3_64_intdigest(END)), words[:-1])
-        return np.concatenate([pairs_of(words)[both], mix(before[both], 3)])
-
-    counts = build_filter(words.where("n > 1").unionByName(count_keys(docs, frequent_pairs).where("n > 1")))
-    return NgramModel(words, total.tokens or 0, total.distinct, frequent, counts)
-
-
-def score_documents(docs: DataFrame, model: NgramModel) -> DataFrame:
+            for chunk, *packed in zip(*batch.columns):
+                words, codes, sizes, learned = map(unpack, packed)
+                learning = np.repeat(learned, sizes.astype("int64")).astype(bool)
+                order = np.argsort(words)
+                pairs, where = distinct_pairs(words, codes)
+                rows = []
+                for kind, keys, n in (
+                        (WORD, words[order], np.bincount(codes[learning].astype("int64"), minlength=len(words))[order]),
+                        (PAIR, pairs, np.bincount(where[learning], minlength=len(pairs)))):
+                    part = (keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+                    edges = np.searchsorted(part, np.arange(parts + 1, dtype="uint64"))
+                    rows += [(chunk.as_py(), kind, p, pack(keys[a:b]), pack(n[a:b]))
+                             for p, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if a < b]
+                yield pa.record_batch([pa.array(c) for c in zip(*rows)], ["chunk", "kind", "part", "keys", "n"])
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        keys = [unpack(k) for k in rows.column("keys")]
+        distinct, where = np.unique(np.concatenate(keys), return_inverse=True)
+        total = np.bincount(where, np.concatenate([unpack(n) for n in rows.column("n")]), len(distinct)).astype("int64")
+        answers = np.split(total[where], np.cumsum(list(map(len, keys)))[:-1])
+        return rows.select(["chunk", "kind", "part"]).append_column("n", pa.array(map(pack, answers), pa.binary())).append_column(
+            "distinct", pa.array([np.count_nonzero(total)] + [0] * (len(keys) - 1), pa.int64()))
+
+    return coded.select("chunk", "words", "codes", "sizes", "learned").mapInArrow(
+        send, "chunk long, kind long, part long, keys binary, n binary").groupBy("kind", "part").applyInArrow(
+        add_up, "chunk long, kind long, part long, n binary, distinct long")
+
+
+def score_documents(docs: DataFrame, learned: Column) -> DataFrame:
     """The log10 probability of every whole text, each with its end.
 
-    Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in learning),
-    ``base_score`` (from exact word counts alone) and ``score`` (the model's).  A
-    null text is empty.  Repeated rows get a row each.  Exact counts of rare words
-    are joined in, so only the most frequent ones have to be on every worker.
+    The words and word pairs of the rows where ``learned`` holds are counted, all of
+    them.  Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in learning),
+    ``train_tokens`` (tokens learned from), ``base_score`` (from word counts alone)
+    and ``score`` (with the word before).  A null text is empty.  Repeated rows get a
+    row each.
     """
     checkpoint_dir(docs.sparkSession)
-    sent = docs.sparkSession.sparkContext.broadcast((model.frequent, model.counts))
-    spread = model.tokens + 0.5 * (model.distinct + 1)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (keys, exact), counts = sent.value
-        number = TaskContext.get().partitionId() << 40
-        for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                batch = whole.slice(at, 500)
-                texts = [word_hashes(t.as_py()) for t in batch.column(1)]
-                sizes = np.array(list(map(len, texts)))
-                starts = np.cumsum(sizes) - sizes
-                words = np.concatenate(texts)
-                distinct, where = np.unique(words, return_inverse=True)
-                known = lookup(keys, exact, distinct)[where]
-                alone = counts.counts(distinct)[where]
-                # Every text closes with the end that the next one's first word follows, so one step back is the word before.
-                context = np.roll(alone, 1)
-                begun = np.roll(counts.counts(mix(distinct, 3))[where], 1)
-                pairs, where = np.unique(pairs_of(words), return_inverse=True)
-                pair = counts.counts(pairs)[where]
-                context = np.maximum(context, np.maximum(begun, 1))
-                chance = (PAIR_WEIGHT * np.minimum(pair, begun) / context
-                          + (1 - PAIR_WEIGHT * begun / context) * (alone + 0.5) / spread)
-                rare = known == 0
-                sums = [np.add.reduceat(v, starts) for v in (np.where(rare, 0.0, np.log10(known + 0.5)), np.log10(chance), ~rare)]
-                unseen = [w[r].view("int64") for w, r in zip(texts, np.split(rare, starts[1:]))]
-                yield pa.record_batch(
-                    [pa.array(number + np.arange(len(texts))), batch.column(0), pa.array(sizes), pa.array(sums[2].astype("int64")),
-                     pa.array(sums[0]), pa.array(sums[1]), pa.array(unseen, pa.list_(pa.int64()))],
-                    ["row", "doc_id", "n_tokens", "frequent", "part", "score", "rare"])
-                number += len(texts)
+    coded = code_texts(docs, learned).checkpoint()
+    n_tokens, tokens = (n or 0 for n in coded.agg(F.sum("n_tokens"), F.sum("n_learned")).first())
+    counted = count_keys(coded, max(LEAST_PARTS, n_tokens // PART_TOKENS)).checkpoint()
+    distinct = counted.where(F.col("kind") == WORD).agg(F.sum("distinct").alias("words")).first().words or 0
+    spread = tokens + 0.5 * (distinct + 1)
+
+    def score(texts: pa.Table, counts: pa.Table) -> pa.Table:
+        words, codes, sizes = (unpack(texts.column(c)[0]) for c in ("words", "codes", "sizes"))
+        found: tuple[list, list] = [], []
+        for row in counts.select(["kind", "part", "n"]).sort_by([("kind", "ascending"), ("part", "ascending")]).to_batches():
+            for kind, n in zip(row.column(0), row.column(2)):
+                found[kind.as_py()].append(unpack(n))
+        by_word = np.empty(len(words))
+        by_word[np.argsort(words)] = np.concatenate(found[WORD])
+        pair = np.concatenate(found[PAIR])[distinct_pairs(words, codes)[1]]
+        alone = by_word[codes]
+        before = np.roll(alone, 1)
+        likely = (alone + 0.5) / spread
+        weight = np.where(before > 0, PAIR_WEIGHT, 0)
+        chance = weight * pair / np.maximum(before, 1) + (1 - weight) * likely
+        starts = (np.cumsum(sizes) - sizes).astype("int64")
+        known, base, whole = (np.add.reduceat(v, starts) for v in ((alone > 0).astype("int64"), np.log10(likely), np.log10(chance)))
+        return pa.table({
+            "doc_id": texts.column("ids").combine_chunks().flatten(), "n_tokens": sizes.astype("int64"), "n_known": known,
+            "train_tokens": np.full(len(sizes), tokens), "base_score": base, "score": whole})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = docs.select("doc_id", "text").mapInArrow(
-        score, f"row long, doc_id {kind}, n_tokens long, frequent long, part double, score double, rare array<long>").checkpoint()
-    rest = scored.select("row", F.explode("rare").alias("key")).join(model.words, "key").groupBy("row").agg(
-        F.count(F.lit(1)).alias("known"), F.sum(F.log10(F.col("n") + 0.5) - F.log10(F.lit(0.5))).alias("more"))
-    n_rare = F.size("rare")
-    return scored.join(rest, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("frequent") + F.coalesce("known", F.lit(0))).alias("n_known"),
-        (F.col("part") + F.coalesce("more", F.lit(0.0)) + n_rare * F.log10(F.lit(0.5))
-         - F.col("n_tokens") * F.log10(F.lit(float(spread)))).alias("base_score"), "score")
+    return coded.select("chunk", "ids", "words", "codes", "sizes").groupBy("chunk").cogroup(
+        counted.select("chunk", "kind", "part", "n").groupBy("chunk")).applyInArrow(
+        score, f"doc_id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double")

@@ -96,7 +96,5 @@ def byte_bpe_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The log10 probability of every document; a fifth of them is held out from learning."""
     docs, held_out = documents(spark, tables_dir), in_part(1, 5)
-    model = ngram_lm.learn_ngrams(docs.where(~held_out))
-    return ngram_lm.score_documents(docs, model).select(
-        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
-        "base_score", "score")
+    return ngram_lm.score_documents(docs, ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
