@@ -3,7 +3,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from weblens.llm.toxicity import (ToxicityModel, drop_toxic_documents, fold, learn_toxicity, score_toxicity)
+from weblens.llm import toxicity
+from weblens.llm.toxicity import (ToxicityModel, drop_toxic_documents, fold, learn_toxicity, score_toxicity,
+                                  shares_to_learn_from)
 
 
 def invented(draw, toxic):
@@ -45,3 +47,18 @@ def test_odd_rows(odd_docs, make_docs, labelled):
     model = ToxicityModel({" trash": 5.0}, [], (-3.0, 1.0, 1.0))
     assert score_toxicity(odd_docs, model).where("score is not null").count() == odd_docs.count()
     assert score_toxicity(make_docs([]), model).count() == 0
+
+
+def test_rare_toxic_documents_are_learned_from(make_docs, monkeypatch):
+    monkeypatch.setattr(toxicity, "LABELLED_SAMPLE", 200)
+    draw = random.Random(2)
+    docs = make_docs([(i, invented(draw, i % 100 == 0)) for i in range(3000)])
+    model = learn_toxicity(docs.withColumn("toxic", (F.col("doc_id") % 100 == 0).cast("int")))
+    found = {r.doc_id for r in score_toxicity(docs, model).where("score >= 0.5").collect()}
+    assert len(found & set(range(0, 3000, 100))) >= 27 and len(found) <= 40
+
+
+def test_a_sample_of_any_table_has_both_kinds():
+    clean, toxic = shares_to_learn_from(10 ** 12, 50)
+    assert toxic == 1 and 0 < int(toxicity.HASH_RANGE * clean)
+    assert shares_to_learn_from(5_000, 1_000) == (1, 1)

@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 
 # At most this many labelled documents are learned from.
 LABELLED_SAMPLE = 20_000
+# Hashes of ids are compared within this range, fine enough for a sample of any table.
+HASH_RANGE = 1 << 62
 # At most this many entries, and as many exceptions, are kept, the most telling first.
 LEXICON_SIZE = 5_000
 # Word beginnings of these lengths are tried as entries, beside whole words.
@@ -156,15 +158,26 @@ def count_terms(sample: DataFrame, find) -> DataFrame:
     return counted.groupBy("term").agg(*[F.sum(c).alias(c) for c in counted.columns[1:]])
 
 
+def shares_to_learn_from(clean: int, toxic: int) -> tuple[float, float]:
+    """The share of the clean and of the toxic documents to use: half the sample each, or what the other kind leaves."""
+    half = LABELLED_SAMPLE / 2
+    return (min(1.0, max(half, LABELLED_SAMPLE - toxic) / max(1, clean)),
+            min(1.0, max(half, LABELLED_SAMPLE - clean) / max(1, toxic)))
+
+
 def learn_toxicity(labelled: DataFrame) -> ToxicityModel:
     """Learn from ``labelled`` (``doc_id``, ``text``, ``toxic`` 0 or 1).
 
     About ``LABELLED_SAMPLE`` documents at most are used, chosen by a hash of their
-    id.  Without documents of both kinds nothing scores above one half.
+    id.  Rare toxic documents are all used, and the curve allows for their larger
+    share.  Without documents of both kinds nothing scores above one half.
     """
     labelled = labelled.where("toxic in (0, 1)").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
-    share = min(1.0, LABELLED_SAMPLE / max(1, labelled.select("toxic").count()))
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(10_000)) < int(10_000 * share))
+    there = {r.toxic: r.docs for r in labelled.groupBy("toxic").agg(F.count(F.lit(1)).alias("docs")).collect()}
+    shares = shares_to_learn_from(there.get(0, 0), there.get(1, 0))
+    clean_below, toxic_below = (F.lit(int(HASH_RANGE * share)) for share in shares)
+    below = F.when(F.col("toxic") == 1, toxic_below).otherwise(clean_below)
+    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(HASH_RANGE)) < below)
     words = F.size(F.split("text", " ")).cast("long")
     size = {r.toxic: r for r in sample.groupBy("toxic").agg(F.count(F.lit(1)).alias("docs"), F.sum(words).alias("words")).collect()}
     if len(size) < 2:
@@ -202,7 +215,8 @@ def learn_toxicity(labelled: DataFrame) -> ToxicityModel:
 
     measured = np.array(sample.select("text", "toxic").mapInArrow(
         measure, "total double, relative double, toxic int").collect(), float)
-    model.curve = fit_curve(measured[:, :2], measured[:, 2])
+    bias, *slopes = fit_curve(measured[:, :2], measured[:, 2])
+    model.curve = (bias - math.log(shares[1] / shares[0]), *slopes)
     return model
 
 
