@@ -3,7 +3,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from weblens.llm.packing import CapacityTree, pack_documents
+from weblens.llm.packing import CapacityTree, Piece, pack_documents, pack_pieces
 
 WINDOW = 64
 
@@ -54,3 +54,19 @@ def test_tree_finds_the_tightest_window():
     assert tree.take_tightest(7)[1] == 30
     assert tree.take_tightest(56) == (0, 100)
     assert tree.take_tightest(56) is None
+
+
+def test_lengths_that_combine_badly_do_not_pile_up():
+    read = 0
+
+    def documents():
+        nonlocal read
+        for i in range(2000):
+            read += 40
+            yield Piece(i, 0, 40, bytes(4 * 40))
+
+    packed = most_held = 0
+    for sequence in pack_pieces(documents(), WINDOW, block_tokens=4000):
+        most_held = max(most_held, read - packed)
+        packed += sum(p.length for p in sequence)
+    assert packed == read == 80_000 and most_held <= 1.5 * 4000 + 40

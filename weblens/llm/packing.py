@@ -7,7 +7,8 @@ longer than a window is first cut into full windows, and only its rest is placed
 
 Every task packs its own part of the table in blocks of a bounded number of
 tokens, so nothing is shuffled and no key can be hot.  Windows that a block
-leaves half empty are packed again with the next block.
+leaves too empty are packed again with the next block.  Pieces that fill no window
+then either are laid end to end and cut, as padding would waste more.
 """
 
 from __future__ import annotations
@@ -122,31 +123,34 @@ def split_to_powers_of_two(pieces: list[Piece], window: int) -> Iterator[list[Pi
 
 def pack_pieces(documents: Iterable[Piece], window: int, block_tokens: int = BLOCK_TOKENS) -> Iterator[list[Piece]]:
     """Sequences of at most ``window`` ids that hold each id of the documents exactly once."""
-    waiting: list[Piece] = []
+    fresh: list[Piece] = []
+    waiting: list[Piece] = []  # packed once, into windows that stayed too empty
     held = 0
 
-    def pack_waiting() -> list[Piece]:
-        """Emit what is full enough; the pieces of the other windows wait on."""
-        nonlocal waiting
-        emptier = []
-        for w in best_fit_decreasing(waiting, window):
+    def pack_block() -> Iterator[list[Piece]]:
+        """Emit what is full enough.  Of the other windows, fresh pieces wait on and the rest is cut to fit."""
+        nonlocal fresh, waiting
+        again, emptier = set(map(id, waiting)), []
+        for w in best_fit_decreasing(waiting + fresh, window):
             if filled(w) >= FULL_ENOUGH * window:
                 yield w
             else:
                 emptier += w
-        waiting = emptier
+        fresh, waiting = [], [p for p in emptier if id(p) not in again]
+        yield from split_to_powers_of_two([p for p in emptier if id(p) in again], window)
 
+    room = block_tokens
     for document in documents:
         while document.length >= window:
             full, document = document.cut(window)
             yield [full]
         if document.length:
-            waiting.append(document)
+            fresh.append(document)
             held += document.length
-        if held >= block_tokens:
-            yield from pack_waiting()
-            held = filled(waiting)
-    yield from pack_waiting()
+        if held >= room:
+            yield from pack_block()
+            held, room = 0, block_tokens - min(filled(waiting), block_tokens // 2)
+    yield from pack_block()
     yield from split_to_powers_of_two(waiting, window)
 
 
