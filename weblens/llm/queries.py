@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weblens.llm import (byte_bpe, language, near_duplicates, ngram_lm, packing, quality, repeats, token_counts,
-                         toxicity)
+                         toxicity, whitening)
+from weblens.llm.nearest import greatest_products
+from weblens.llm.vectors import whole_vectors
 from weblens.sources.tables import table_path
 
 # The end-of-document token of the packed sequences.
@@ -98,3 +100,24 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs, held_out = documents(spark, tables_dir), in_part(1, 5)
     return ngram_lm.score_documents(docs, ~held_out).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(vec_id, x)`` of the usable embeddings, in 256ths."""
+    return whole_vectors(spark.read.parquet(table_path(tables_dir, "embeddings")))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five embeddings with the greatest inner products, for every fiftieth id against all others."""
+    return greatest_products(embeddings(spark, tables_dir), F.col("vec_id") % 50 == 0, k=5)
+
+
+def whitened_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the four leading principal components, each scaled to variance one; a row per component."""
+    vectors = embeddings(spark, tables_dir)
+    model = whitening.learn_whitening(vectors, wanted=4)
+    explained = F.array(*[F.lit(float(v / model.trace)) for v in model.values]).cast("array<double>")
+    rows = whitening.whiten(vectors, model).select(
+        "vec_id", F.col("deviation").try_cast("long").alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation",
+                       "whitened", F.get(explained, "at").alias("explained"), F.lit(model.identity_error).alias("identity_error"))
