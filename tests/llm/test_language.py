@@ -3,6 +3,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from weblens.llm import sampling
 from weblens.llm.language import identify_languages, learn_languages, separate
 
 SYLLABLES = {  # invented languages, close within each family
@@ -40,3 +41,7 @@ def test_machine_separates_what_can_be_separated():
     y = np.where(x @ [1, -2, 0.5, 0, 1] > 0, 1.0, -1.0)
     w = separate(x / np.linalg.norm(x, axis=1, keepdims=True), y, shrink=1e-5)
     assert (np.sign(x / np.linalg.norm(x, axis=1, keepdims=True) @ w[:-1] + w[-1]) == y).mean() > 0.97
+
+
+def test_a_language_of_any_size_is_learned():
+    assert sampling.threshold(10 / 10 ** 12) > 0

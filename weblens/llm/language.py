@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weblens.llm.sampling import drawn, threshold
+
 # Families of common languages, by ISO 639-1 code; any other language is a family of its own.
 FAMILIES = {
     "Germanic": "af da de en fy is lb nl no nb nn sv yi",
@@ -111,10 +113,9 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
     if not counts:
         return LanguageModel(None, {})
     each = max(1, LABELLED_SAMPLE // len(counts))
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
     wanted = F.lit(False)
     for lang, n in counts.items():
-        wanted = wanted | ((F.col("lang") == lang) & (draw < int(1_000_000 * min(1.0, each / n))))
+        wanted = wanted | ((F.col("lang") == lang) & drawn("doc_id", F.lit(threshold(each / n))))
 
     def describe_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -132,7 +133,10 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``(doc_id, lang_pred, score)`` for every row; only the text is looked at."""
+    """``(doc_id, lang_pred, score)`` for every row, repeated ones too; only the text is looked at.
+
+    A null text, or one without a letter, is ``und`` with score 0.
+    """
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -48,17 +48,11 @@ def in_part(part: int, parts: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % parts == part
 
 
-def labelled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``(doc_id, text, toxic)`` of the labelled documents."""
-    labels = spark.read.parquet(table_path(tables_dir, "labels")).select("doc_id", "toxic")
-    return documents(spark, tables_dir).select("doc_id", "text").join(labels, "doc_id")
-
-
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The toxicity of every document; a fifth of them is held out from learning."""
-    held_out = in_part(0, 5)
-    model = toxicity.learn_toxicity(labelled_documents(spark, tables_dir).where(~held_out))
-    return toxicity.score_toxicity(documents(spark, tables_dir), model).select(
+    docs, labels, held_out = documents(spark, tables_dir), spark.read.parquet(table_path(tables_dir, "labels")), in_part(0, 5)
+    model = toxicity.learn_toxicity(docs, labels.where(~held_out))
+    return toxicity.score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

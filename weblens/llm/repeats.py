@@ -28,6 +28,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from weblens.sources.workspace import scratch_path
 
@@ -246,8 +247,10 @@ def cut_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
             yield pa.record_batch([batch.column(0), pa.array(columns[0], pa.binary()), *[pa.array(c, pa.int64()) for c in columns[1:]]],
                                   ["row", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    kind = docs.select(F.struct("*").alias("row")).schema["row"].dataType.simpleString()
-    return marked.mapInArrow(cut, f"row {kind}, kept binary, n_bytes long, n_removed long, n_spans long")
+    schema = T.StructType(docs.select(F.struct("*").alias("row")).schema.fields).add("kept", T.BinaryType())
+    for name in ("n_bytes", "n_removed", "n_spans"):
+        schema = schema.add(name, T.LongType())
+    return marked.mapInArrow(cut, schema)
 
 
 def drop_repeats(docs: DataFrame, length: int = 400) -> DataFrame:

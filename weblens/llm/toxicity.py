@@ -24,11 +24,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weblens.llm.sampling import drawn, threshold
+from weblens.sources.workspace import checkpoint_dir
+
 # At most this many labelled documents are learned from.
 LABELLED_SAMPLE = 20_000
-# Hashes of ids are compared within this range, fine enough for a sample of any table.
-HASH_RANGE = 1 << 62
-# At most this many entries, and as many exceptions, are kept, the most telling first.
+# The lexicon has at most this many entries and as many exceptions, those that tell most about most documents.
 LEXICON_SIZE = 5_000
 # Word beginnings of these lengths are tried as entries, beside whole words.
 STEM_LENGTHS = range(4, 8)
@@ -165,19 +166,33 @@ def shares_to_learn_from(clean: int, toxic: int) -> tuple[float, float]:
             min(1.0, max(half, LABELLED_SAMPLE - clean) / max(1, toxic)))
 
 
-def learn_toxicity(labelled: DataFrame) -> ToxicityModel:
-    """Learn from ``labelled`` (``doc_id``, ``text``, ``toxic`` 0 or 1).
+def labelled_sample(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, tuple[float, float]]:
+    """``(text, toxic)`` of a bounded sample, and the shares of clean and toxic documents in it.
+
+    The sample is drawn from the labels alone.  It has ``LABELLED_SAMPLE`` ids or few
+    more, so every task can hold them, and no text of another document is moved.
+    """
+    labels = (labels.where("doc_id is not null and toxic in (0, 1)")
+              .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")))
+    there = {r.toxic: r.docs for r in labels.groupBy("toxic").agg(F.count(F.lit(1)).alias("docs")).collect()}
+    shares = shares_to_learn_from(there.get(0, 0), there.get(1, 0))
+    clean_below, toxic_below = (F.lit(threshold(share)) for share in shares)
+    ids = labels.where(drawn("doc_id", F.when(F.col("toxic") == 1, toxic_below).otherwise(clean_below)))
+    return docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id").select("text", "toxic"), shares
+
+
+def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Learn from the ``docs`` (``doc_id``, ``text``) that ``labels`` (``doc_id``, ``toxic`` 0 or 1) covers.
 
     About ``LABELLED_SAMPLE`` documents at most are used, chosen by a hash of their
     id.  Rare toxic documents are all used, and the curve allows for their larger
-    share.  Without documents of both kinds nothing scores above one half.
+    share.  A document that was labelled both ways is toxic.  Null and empty texts
+    count as texts without words.  Without documents of both kinds nothing scores
+    above one half.
     """
-    labelled = labelled.where("toxic in (0, 1)").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
-    there = {r.toxic: r.docs for r in labelled.groupBy("toxic").agg(F.count(F.lit(1)).alias("docs")).collect()}
-    shares = shares_to_learn_from(there.get(0, 0), there.get(1, 0))
-    clean_below, toxic_below = (F.lit(int(HASH_RANGE * share)) for share in shares)
-    below = F.when(F.col("toxic") == 1, toxic_below).otherwise(clean_below)
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(HASH_RANGE)) < below)
+    checkpoint_dir(docs.sparkSession)
+    sample, shares = labelled_sample(docs, labels)
+    sample = sample.checkpoint()  # read several times below
     words = F.size(F.split("text", " ")).cast("long")
     size = {r.toxic: r for r in sample.groupBy("toxic").agg(F.count(F.lit(1)).alias("docs"), F.sum(words).alias("words")).collect()}
     if len(size) < 2:
@@ -234,7 +249,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def drop_toxic_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """The rows of ``docs``, all columns, that score below one half."""
+    """The rows of ``docs``, all columns, that score below one half.
+
+    Null and empty texts stay unless the model finds even those toxic; repeated
+    rows are treated alike.
+    """
     at = docs.columns.index("text")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
