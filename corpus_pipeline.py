@@ -14,12 +14,14 @@ from weblens.llm.queries import END_ID, documents, vocabulary
 from weblens.sources.tables import table_path
 from weblens.sources.workspace import scratch_path
 
+# Fifty short words; longer ones make a shorter passage enough.
+PASSAGE_BYTES = 250
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that a lexicon learned from the table ``labels`` does not find toxic."""
-    labels = spark.read.parquet(table_path(tables_dir, "labels")).select("doc_id", "toxic")
-    model = toxicity.learn_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
-    return toxicity.drop_toxic_documents(docs, model)
+    labels = spark.read.parquet(table_path(tables_dir, "labels"))
+    return toxicity.drop_toxic_documents(docs, toxicity.learn_toxicity(docs, labels))
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -33,8 +35,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without the passages of 400 bytes or more that occur elsewhere too."""
-    return repeats.drop_repeats(docs, length=400)
+    """Documents without the passages of about 50 words or more that occur elsewhere too."""
+    return repeats.drop_repeats(docs, length=PASSAGE_BYTES)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
