@@ -3,6 +3,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
+from weblens.llm import word_tokens
 from weblens.llm.packing import CapacityTree, Piece, pack_documents, pack_pieces
 
 WINDOW = 64
@@ -70,3 +71,11 @@ def test_lengths_that_combine_badly_do_not_pile_up():
         most_held = max(most_held, read - packed)
         packed += sum(p.length for p in sequence)
     assert packed == read == 80_000 and most_held <= 1.5 * 4000 + 40
+
+
+def test_very_long_words_do_not_fill_the_memory(monkeypatch):
+    monkeypatch.setattr(word_tokens, "REMEMBERED_BYTES", 5_000)
+    known = word_tokens.Remembered()
+    for i in range(200):
+        known[bytes(i)] = bytes(40)
+        assert sum(len(word) + len(ids) for word, ids in known.items()) <= 5_000

@@ -12,8 +12,24 @@ import unicodedata
 from array import array
 from functools import lru_cache
 
-# Words remembered per worker process, about 300 MB; the memory starts afresh beyond it.
-REMEMBERED_WORDS = 1_500_000
+# What a worker process remembers of words may take so many bytes; beyond that it starts afresh.
+REMEMBERED_BYTES = 128 << 20
+# What an entry takes beside its word and ids.
+ENTRY_BYTES = 170
+
+
+class Remembered(dict):
+    """Words with their ids, in a bounded part of the memory."""
+
+    held = 0
+
+    def __setitem__(self, word: bytes | str, ids: bytes) -> None:
+        self.held += len(word) + len(ids) + ENTRY_BYTES
+        if self.held > REMEMBERED_BYTES:
+            self.clear()
+            self.held = 0
+        else:
+            super().__setitem__(word, ids)
 
 
 def byte_alphabet() -> list[str]:
@@ -38,7 +54,7 @@ class WordTokens:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.letters = dict(enumerate(byte_alphabet()))
-        self.known: dict[bytes, bytes] = {}
+        self.known = Remembered()
 
     def _encode_word(self, word: bytes) -> bytes:
         """A word of letters goes straight to the merges, past the library's normaliser and splitter."""
@@ -52,9 +68,10 @@ class WordTokens:
         return ids + self._word(word[len(core):]) if len(core) < len(word) else ids
 
     def _word(self, word: bytes) -> bytes:
-        if word not in self.known:
-            self.known[word] = self._encode_word(word)
-        return self.known[word]
+        ids = self.known.get(word)
+        if ids is None:
+            ids = self.known[word] = self._encode_word(word)
+        return ids
 
     def encode(self, text: str | None) -> bytes:
         """The id bytes of a text; a null text has none."""
@@ -64,8 +81,6 @@ class WordTokens:
         words = words.split()
         ids = list(map(self.known.get, words))
         if None in ids:
-            if len(self.known) > REMEMBERED_WORDS:
-                self.known.clear()
             ids = map(self._word, words)
         return b"".join(ids)
 
