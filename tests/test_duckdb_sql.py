@@ -56,6 +56,7 @@ CASES = {
     "hourly_traffic_by_class": (q.hourly_traffic_by_class, sql.HOURLY_TRAFFIC_SQL),
     "session_length_stats": (q.session_length_stats, sql.SESSION_LENGTH_STATS_SQL),
     "crawler_coverage": (q.crawler_coverage, sql.CRAWLER_COVERAGE_SQL),
+    "daily_site_report": (q.daily_site_report, sql.DAILY_SITE_REPORT_SQL),
     "novel_sessions": (q.novel_sessions, sql.NOVEL_SESSIONS_SQL),
     "approx_top_behaviours": (q.approx_top_behaviours, sql.TOP_BEHAVIOURS_EXACT_SQL),
     "frequent_page_sets": (q.frequent_page_sets, sql.FREQUENT_PAGE_SETS_SQL),

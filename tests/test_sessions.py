@@ -199,3 +199,13 @@ def test_novel_sessions_of_a_busy_host(spark):
 def test_novel_sessions_of_no_sessions(spark):
     nothing = spark.createDataFrame([], "host string, session_start long, pages array<string>")
     assert S.novel_sessions(nothing).collect() == []
+
+
+def test_novel_sessions_in_a_long_chain(spark):
+    """Each session shares a page with the next one only, so every second one stays."""
+    n = F.col("id")
+    page = lambda i: F.concat(F.lit("/"), i.cast("string"))
+    sessions = spark.range(1344).select(F.lit("h").alias("host"), (n * 3600).alias("session_start"),
+                                        F.array(page(n), page(n + 1)).alias("pages"))
+    got = sorted(r.session_start for r in S.novel_sessions(sessions).collect())
+    assert got == list(range(0, 1344 * 3600, 7200))

@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter, defaultdict
 
+import numpy as np
+import pytest
+
 from weblens.operators import visits
 
 SITE = "www.site.example"
@@ -68,3 +71,24 @@ def test_peaks_by_brute_force(spark):
             best[day] = (n, t)
     got = {r.day: (r.peak_sessions, r.peak_t) for r in visits.peak_concurrent_sessions(table).collect()}
     assert got == best
+
+
+@pytest.mark.parametrize("dead_ends", [True, False])
+def test_link_ranks_solve_their_equations(spark, dead_ends):
+    rng = np.random.default_rng(4)
+    links = Counter((f"/{a}", f"/{b}") for a, b in zip(rng.integers(0, 30, 300) ** 2 // 30, rng.integers(0, 40, 300)) if a or not dead_ends)
+    links |= {("/left", "/image.png"): 3, ("/again", "/again"): 2}  # no page follows; only itself does
+    pages = sorted({a for a, _ in links})
+    weights = np.array([[links.get((a, b), 0) for b in pages] for a in pages], float)
+    out = weights.sum(1, keepdims=True)
+    follow = np.where(out > 0, weights / np.where(out > 0, out, 1), 1 / len(pages))
+    exact = np.linalg.solve(np.eye(len(pages)) - 0.85 * follow.T, np.full(len(pages), 0.15 / len(pages)))
+    rows = spark.createDataFrame([(a, b, n) for (a, b), n in links.items()], "from_path string, to_path string, n_hits long")
+    got = {r.path: r["rank"] for r in visits.page_link_rank(rows).collect()}
+    assert sorted(got) == pages and sum(got.values()) == pytest.approx(1)
+    assert [got[p] for p in pages] == pytest.approx(exact.tolist(), rel=0.01)
+
+
+def test_no_links_no_ranks(spark):
+    nothing = spark.createDataFrame([], "from_path string, to_path string, n_hits long")
+    assert visits.page_link_rank(nothing).collect() == []

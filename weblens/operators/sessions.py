@@ -34,12 +34,14 @@ hit, with one window per host over its active buckets.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weblens.functions.chains import chain_starts
 from weblens.functions.parsing import time_bucket
-from weblens.sources.workspace import scratch_path
 
 DEFAULT_LENGTH_S = 3600
 
@@ -249,33 +251,27 @@ def long_gap_sessions(details: DataFrame, min_gap_s: int = 3600) -> DataFrame:
 def novel_sessions(sessions: DataFrame) -> DataFrame:
     """Per host, sessions sharing no page with any session kept before them.
 
-    The walk in start order is decided in rounds over rows of
-    ``(host, path, session_start)``.  A session that is the earliest open one on
-    each of its pages has nothing kept before it to clash with, so it is kept;
-    every open session sharing a page with it is dropped.  Both leave, and the
-    next round looks at the rest.  A busy host is spread over its paths, and
-    each round decides at least the first open session of every host.
-
-    Runs when called: the sessions and each round's open rows are checkpointed.
+    Whether a session stays depends on all decisions before it, so a host's
+    sessions stream through one task in order of their start.  There is one per
+    ``length_s`` of the logged span at most, however many hits a host makes, and
+    the task remembers nothing but the pages that the current host has kept.
     """
-    spark = sessions.sparkSession
-    kept_path = scratch_path(spark, "novel-sessions")
-    sessions = sessions.select("host", "session_start", "pages").checkpoint()
-    undecided = sessions.select("host", "session_start", F.explode("pages").alias("path")).checkpoint()
-    while True:
-        earliest = undecided.groupBy("host", "path").agg(F.min("session_start").alias("earliest"))
-        marked = undecided.join(earliest, ["host", "path"])
-        kept = (marked.groupBy("host", "session_start")
-                .agg(F.bool_and(F.col("session_start") == F.col("earliest")).alias("leads"))
-                .where("leads").select("host", "session_start").checkpoint())
-        kept.write.mode("append").parquet(kept_path)
-        # A page led by a kept session settles every session on it, the kept one included.
-        decided = (marked.join(kept.withColumnRenamed("session_start", "earliest"), ["host", "earliest"])
-                   .select("host", "session_start").distinct())
-        undecided = undecided.join(decided, ["host", "session_start"], "left_anti").checkpoint()
-        if undecided.isEmpty():
-            break
-    return spark.read.parquet(kept_path).join(sessions, ["host", "session_start"])
+    ordered = (sessions.select("host", "session_start", "pages").repartition("host")
+               .sortWithinPartitions("host", "session_start"))
+
+    def keep_novel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, seen = None, set()
+        for batch in batches:
+            novel = []
+            for host, pages in zip(batch.column("host").to_pylist(), batch.column("pages").to_pylist()):
+                if host != current:
+                    current, seen = host, set()
+                novel.append(seen.isdisjoint(pages))
+                if novel[-1]:
+                    seen.update(pages)
+            yield batch.filter(pa.array(novel, pa.bool_()))
+
+    return ordered.mapInArrow(keep_novel, ordered.schema)
 
 
 def behaviour_cooldown(details: DataFrame, cooldown_s: int = 385_000) -> DataFrame:

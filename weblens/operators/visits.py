@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 from weblens.functions.parsing import utc_day, with_request_fields
 from weblens.operators.ingest import successful_requests, to_hits
 from weblens.operators.sessions import DEFAULT_LENGTH_S, session_pages, sessionize
+from weblens.sources.workspace import checkpoint_dir
 
 DAY_S = 86_400
+# Steps along the links that run as one job.
+STEPS_PER_CHECKPOINT = 4
 
 
 def quoted(value: Column, n: int) -> Column:
@@ -44,6 +47,45 @@ def referer_transitions(lines: DataFrame, site: str) -> DataFrame:
     return per_host.groupBy("from_path", "to_path").agg(F.sum("n").alias("n_hits"), F.count(F.lit(1)).alias("n_hosts"))
 
 
+def page_link_rank(transitions: DataFrame, damping: float = 0.85, tolerance: float = 0.002) -> DataFrame:
+    """``(path, rank)``: the chance that a visitor who keeps following links is on each page.
+
+    ``transitions`` has ``from_path``, ``to_path`` and ``n_hits``.  Pages are the paths
+    that something was requested from.  Visitors take a link in proportion to its
+    hits; with the chance ``1 - damping``, or where no link leads on, they go to any
+    page.
+
+    Going to any page happens alike everywhere, so what dead ends pass on only
+    scales all ranks.  It is left out of the iteration and made up for at the end,
+    where the ranks are scaled to sum to 1.  Each rank grows towards its limit.
+    Once none grows by more than ``tolerance`` times what every page gets anyway,
+    all are within that share of it.  Runs when called.
+    """
+    checkpoint_dir(transitions.sparkSession)
+    transitions = transitions.select("from_path", "to_path", "n_hits").checkpoint()
+    pages = transitions.select(F.col("from_path").alias("path")).distinct().checkpoint()
+    inside = transitions.join(pages, F.col("to_path") == F.col("path"), "left_semi")
+    out = inside.groupBy("from_path").agg(F.sum("n_hits").alias("all_hits"))
+    links = inside.join(out, "from_path").select(
+        "from_path", "to_path", (damping * F.col("n_hits") / F.col("all_hits")).alias("share")).checkpoint()
+
+    def follow(ranks: DataFrame) -> DataFrame:
+        """One more step along the links; ``before`` is what each rank was."""
+        moved = links.join(ranks, F.col("from_path") == F.col("path")).select(
+            F.col("to_path").alias("path"), (F.col("share") * F.col("rank")).alias("rank"), F.lit(0.0).alias("before"))
+        own = ranks.select("path", F.lit(1.0).alias("rank"), F.col("rank").alias("before"))
+        return moved.unionByName(own).groupBy("path").agg(F.sum("rank").alias("rank"), F.sum("before").alias("before"))
+
+    ranks, growth = pages.select("path", F.lit(1.0).alias("rank")), tolerance + 1
+    while growth > tolerance:
+        for _ in range(STEPS_PER_CHECKPOINT):
+            ranks = follow(ranks)
+        ranks = ranks.checkpoint()
+        growth = ranks.agg(F.max(F.col("rank") - F.col("before"))).first()[0] or 0.0
+    total = ranks.agg(F.sum("rank")).first()[0]
+    return ranks.select("path", (F.col("rank") / F.lit(total)).alias("rank"))
+
+
 def proxy_agent_sessions(lines: DataFrame, proxies: DataFrame, length_s: int = DEFAULT_LENGTH_S) -> DataFrame:
     """Anchored sessions of the hosts in ``proxies``, with each user agent behind a host as a visitor of its own."""
     hits = hits_with_quoted(lines, agent=3).join(proxies.select("host").distinct(), "host", "left_semi")

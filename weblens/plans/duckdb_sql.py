@@ -512,3 +512,22 @@ FROM fs"""
 HOST_REPEATS_KEYED_LINES_SQL = _with(_PARSED, _anchored(3600)) + """
 SELECT to_json(host) || chr(9) || to_json([to_json(pages)::JSON, to_json(count(*))::JSON]) AS line
 FROM sessions GROUP BY host, pages"""
+
+DAILY_SITE_REPORT_SQL = _with(_PARSED, _anchored(3600)) + """,
+once AS (
+  SELECT any_value(r) AS r FROM requests r JOIN log_lines l USING (line_id) GROUP BY l.log_file, l.line_no, l.value
+),
+totals AS (
+  SELECT CAST(r.ts AS DATE) AS day, count(*) AS n_requests, count(*) FILTER (r.status = 200) AS n_hits,
+         CAST(coalesce(sum(r.bytes), 0) AS BIGINT) AS n_bytes
+  FROM once GROUP BY 1
+),
+host_days AS (SELECT DISTINCT host, CAST(make_timestamp(t * 1000000) AS DATE) AS day FROM hits),
+hosts AS (SELECT day, count(*) AS n_hosts FROM host_days GROUP BY day),
+new_hosts AS (SELECT day, count(*) AS n_new_hosts FROM (SELECT min(day) AS day FROM host_days GROUP BY host) GROUP BY day),
+begun AS (
+  SELECT CAST(make_timestamp(session_start * 1000000) AS DATE) AS day, count(*) AS n_sessions FROM sessions GROUP BY 1
+)
+SELECT day, n_requests, n_hits, n_bytes, coalesce(n_hosts, 0) AS n_hosts, coalesce(n_new_hosts, 0) AS n_new_hosts,
+       coalesce(n_sessions, 0) AS n_sessions
+FROM totals LEFT JOIN hosts USING (day) LEFT JOIN new_hosts USING (day) LEFT JOIN begun USING (day)"""

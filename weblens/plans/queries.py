@@ -11,6 +11,8 @@ their results live in ``weblens.plans.jobs``.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -350,3 +352,21 @@ def host_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def peak_concurrent_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visits.peak_concurrent_sessions(log_hits(spark, tables_dir), ONE_HOUR)
+
+
+def page_link_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visits.page_link_rank(referer_transitions(spark, tables_dir))
+
+
+# -- published tables ----------------------------------------------------------
+
+def publish_anonymised_log(spark: SparkSession, tables_dir: str, secret: bytes | None = None) -> DataFrame:
+    """The log as published under ``secret``, or under one that nobody keeps."""
+    path = jobs.run_publish_anonymised_log(read_log_lines(spark, tables_dir), secret or secrets.token_bytes(32),
+                                           scratch_path(spark, "anonymised-log"))
+    return spark.read.parquet(path)
+
+
+def daily_site_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = jobs.run_daily_site_report(read_log_lines(spark, tables_dir), scratch_path(spark, "daily-report"))
+    return jobs.read_daily_site_report(spark, path)
