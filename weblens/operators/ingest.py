@@ -64,16 +64,17 @@ def successful_requests(requests: DataFrame, status: int = 200) -> DataFrame:
     return drop_malformed(requests).where(F.col("status") == status)
 
 
-def to_hits(requests: DataFrame, apply_offset: bool = False) -> DataFrame:
+def to_hits(requests: DataFrame, apply_offset: bool = False, carry: tuple[str, ...] = ("line_id",)) -> DataFrame:
     """Project successful requests to hits ``(host, t, path)``.
 
     ``t`` is the logged wall clock in epoch seconds read as UTC.  With
     ``apply_offset`` it is the true instant instead (wall clock minus the
     logged UTC offset), and requests whose offset is not ``[+-]hhmm`` are
-    left out.  Identical hits are all kept.  ``line_id`` is carried if present.
+    left out.  Identical hits are all kept.  The columns in ``carry`` are kept
+    where present.
     """
     t = epoch_seconds(F.col("ts"))
-    ids = [c for c in ("line_id",) if c in requests.columns]
+    ids = [c for c in carry if c in requests.columns]
     if apply_offset:
         shift = offset_seconds(F.col("utc_offset"))
         return (successful_requests(requests)

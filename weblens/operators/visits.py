@@ -26,12 +26,22 @@ def quoted(value: Column, n: int) -> Column:
 
 
 def hits_with_quoted(lines: DataFrame, **places: int) -> DataFrame:
-    """Hits ``(host, t, path)`` with further quoted fields of their lines, by name and place."""
-    requests = successful_requests(with_request_fields(lines.select("value")))
-    extra = F.struct(*[quoted(F.col("value"), n).alias(name) for name, n in places.items()])
-    # Carried as the line's id, which hits keep.
-    hits = to_hits(requests.withColumn("line_id", extra))
-    return hits.select("host", "t", "path", "line_id.*")
+    """Hits ``(host, t, path)``, and ``line_id`` if present, with further quoted fields of their lines by name and place."""
+    kept = [c for c in ("line_id",) if c in lines.columns]
+    requests = with_request_fields(lines.select(*kept, "value"))
+    extra = {name: quoted(F.col("value"), n) for name, n in places.items()}
+    return to_hits(successful_requests(requests).withColumns(extra), carry=(*kept, *places))
+
+
+def site_address(site: str) -> str:
+    """A pattern for how addresses of exactly ``site`` begin."""
+    return rf"(?i)\Ahttps?://\Q{site}\E(:[0-9]+)?(?=[/?#]|\z)"
+
+
+def site_path(referer: Column, site: str) -> Column:
+    """The path of ``site`` that ``referer`` is an address of, else null."""
+    rest = F.regexp_replace(referer, site_address(site), "")
+    return F.when(referer.rlike(site_address(site)), F.when(rest == "", "/").otherwise(rest))
 
 
 def referer_transitions(lines: DataFrame, site: str) -> DataFrame:
@@ -39,10 +49,8 @@ def referer_transitions(lines: DataFrame, site: str) -> DataFrame:
 
     Only hits count whose referer is an address of exactly that site.
     """
-    address = rf"(?i)\Ahttps?://\Q{site}\E(:[0-9]+)?(?=[/?#]|\z)"
-    hits = hits_with_quoted(lines, referer=2).where(F.col("referer").rlike(address))
-    rest = F.regexp_replace("referer", address, "")
-    moves = hits.select("host", F.when(rest == "", "/").otherwise(rest).alias("from_path"), F.col("path").alias("to_path"))
+    hits = hits_with_quoted(lines, referer=2).where(F.col("referer").rlike(site_address(site)))
+    moves = hits.select("host", site_path(F.col("referer"), site).alias("from_path"), F.col("path").alias("to_path"))
     per_host = moves.groupBy("from_path", "to_path", "host").agg(F.count(F.lit(1)).alias("n"))
     return per_host.groupBy("from_path", "to_path").agg(F.sum("n").alias("n_hits"), F.count(F.lit(1)).alias("n_hosts"))
 

@@ -16,7 +16,8 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weblens.operators import approx, behaviours, feed, ingest, loading, mining, robots, sessions, traffic, visits
+from weblens.operators import (
+    approx, behaviours, feed, ingest, limits, loading, mining, navigation, publishing, robots, sessions, traffic, visits)
 from weblens.operators import store as store_ops
 from weblens.plans import jobs, reports
 from weblens.sources import sinks
@@ -27,6 +28,8 @@ ONE_HOUR = reports.ONE_HOUR
 REPORT_COOLDOWN_S = reports.REPORT_COOLDOWN_S
 # The site whose own pages count as referers.
 SITE = "www.tallowfen.example.org"
+# Views before 2024-03-25 teach which pages follow each other.
+LEARN_UNTIL = 1_711_324_800
 
 
 # -- shared inputs -----------------------------------------------------------
@@ -358,6 +361,22 @@ def page_link_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visits.page_link_rank(referer_transitions(spark, tables_dir))
 
 
+def page_click_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return navigation.page_click_depth(read_table(spark, tables_dir, "combined_lines"), SITE)
+
+
+def traffic_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return navigation.traffic_sources(read_table(spark, tables_dir, "combined_lines"), SITE, ONE_HOUR)
+
+
+def next_page_predictor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return navigation.next_page_predictor(read_table(spark, tables_dir, "combined_lines"), SITE, LEARN_UNTIL)
+
+
+def rate_limit_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return limits.rate_limit_replay(publishing.requests_once(read_log_lines(spark, tables_dir)))
+
+
 # -- published tables ----------------------------------------------------------
 
 def publish_anonymised_log(spark: SparkSession, tables_dir: str, secret: bytes | None = None) -> DataFrame:
