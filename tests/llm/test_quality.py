@@ -43,6 +43,25 @@ def test_one_kind_of_junk_is_enough_to_reject(make_docs):
     assert filtered.columns == docs.columns and {r.doc_id for r in filtered.collect()} == kept
 
 
+def test_a_rule_that_no_other_bears_out_rejects_nothing():
+    clean, symbols, shouting = "g" * 12, "bbb" + "g" * 9, "g" * 6 + "bbbbgg"
+    for scale in (1, 1000):
+        for alone in ("ggggggb-gggg", "ggggggbggggg", "ggbggggggggg"):
+            quality = estimate_quality({clean: 950 * scale, alone: 50 * scale})
+            assert quality[clean] > 0.9 and quality[alone] > 0.9
+        # It still counts for nothing beside junk that other rules agree on.
+        quality = estimate_quality({clean: 900 * scale, "ggggbggggggg": 50 * scale, symbols: 30 * scale, shouting: 20 * scale})
+        assert [q > 0.5 for q in map(quality.get, (clean, "ggggbggggggg", symbols, shouting))] == [True, True, False, False]
+
+
+def test_clean_text_with_many_capitals_stays(make_docs):
+    draw = random.Random(8)
+    plain = [prose(draw) for _ in range(950)]
+    # Made-up text with an acronym for every third word: over 30 % capitals, not shouted.
+    acronyms = [" ".join(w.upper() if i % 3 == 0 else w for i, w in enumerate(prose(draw).split())) for _ in range(50)]
+    assert judge_documents(make_docs(enumerate(plain + acronyms))).where("kept").count() == 1000
+
+
 def test_odd_rows(odd_docs, make_docs):
     rows = judge_documents(odd_docs).collect()
     assert len(rows) == odd_docs.count()

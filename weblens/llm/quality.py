@@ -3,7 +3,8 @@
 Each rule votes good, bad or abstains.  Rules differ in how often they are
 right, which expectation-maximisation estimates from how they agree, without any
 labelled document.  A document's quality is its posterior probability of being
-good given its votes, so a single unreliable rule cannot reject it.
+good given its votes.  Every kind of fault is looked for by two or three rules,
+so a rule that the others do not bear out counts for little and rejects nothing.
 
 The estimate needs only how many documents show each combination of votes.
 That table covers every document and has at most 3 ** (number of rules) rows.
@@ -12,6 +13,7 @@ That table covers every document and has at most 3 ** (number of rules) rows.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from operator import eq
 from typing import NamedTuple
 
 import numpy as np
@@ -23,8 +25,6 @@ SYMBOLS = b"#*$%&|<>"
 # Words per window when looking for repeated passages.
 WINDOW = 5
 GOOD, BAD, ABSTAIN = "g", "b", "-"
-# The least share of a rule's bad votes that is taken to be right.
-LEAST_PRECISION = 0.8
 
 
 class TextCounts(NamedTuple):
@@ -40,6 +40,7 @@ class TextCounts(NamedTuple):
     n_exclamations: int
     n_full_stops: int
     n_lines: int  # lines with a word
+    n_stutters: int  # words equal to the one before
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -71,7 +72,8 @@ def count_text(text: str | None) -> TextCounts:
         n_words=len(words), word_chars=int(((codes & 0xC0) != 0x80).sum()),  # bytes that begin a character
         n_symbols=sum(raw.count(s) for s in SYMBOLS), n_dup_lines=len(lines) - len(set(lines)),
         n_repeat_words=repeated_words(words), n_capitals=capitals, n_letters=capitals + small,
-        n_exclamations=raw.count(b"!"), n_full_stops=raw.count(b"."), n_lines=len(lines))
+        n_exclamations=raw.count(b"!"), n_full_stops=raw.count(b"."), n_lines=len(lines),
+        n_stutters=sum(map(eq, words, words[1:])))
 
 
 def fails_base(c: TextCounts) -> bool:
@@ -79,54 +81,74 @@ def fails_base(c: TextCounts) -> bool:
     return c.n_words < 10 or 100 * c.n_repeat_words > 20 * c.n_words
 
 
+# The kind of fault that each rule looks for: symbols, repeats, capitals, shouting, or no prose.
+KINDS = np.array([0, 0, 0, 1, 1, 1, 2, 2, 3, 3, 4, 4])
+
+
 def votes(c: TextCounts) -> str:
-    """One letter per rule: six that look for a fault and two for signs of prose."""
-    words, letters = max(c.n_words, 1), max(c.n_letters, 1)
+    """One letter per rule, in the order of ``KINDS``."""
+    words, sentences = max(c.n_words, 1), c.n_full_stops + 1
+    # What is counted, against what; good up to the first share, bad above the second.
     faults = [
-        c.n_words < 10,
-        c.n_symbols > 0.1 * words,
-        c.n_repeat_words > 0.2 * words,
-        c.n_dup_lines > 0.4 * c.n_lines,
-        c.n_capitals > 0.3 * letters,
-        c.n_exclamations > 0.1 * words,
+        (c.n_symbols, words, 0.02, 0.1),
+        (c.n_symbols, c.word_chars, 0.004, 0.03),
+        (c.n_symbols, sentences, 0.2, 1),
+        (c.n_repeat_words, words, 0.05, 0.2),
+        (c.n_stutters, words, 0.05, 0.2),
+        (c.n_dup_lines, c.n_lines, 0.1, 0.4),
+        (c.n_capitals, c.n_letters, 0.15, 0.3),
+        (c.n_capitals, words, 1, 3),
+        (c.n_exclamations, words, 0.02, 0.1),
+        (c.n_exclamations, sentences, 0.5, 2),
     ]
     prose = [
-        3 * words <= c.word_chars <= 12 * words,
-        words <= 60 * c.n_full_stops <= 20 * words,
+        (3 * words <= c.word_chars <= 12 * words, not 2 * words <= c.word_chars <= 20 * words),
+        (words <= 60 * c.n_full_stops <= 20 * words, words > 200 * sentences),
     ]
-    return "".join([BAD if f else ABSTAIN for f in faults] + [GOOD if p else ABSTAIN for p in prose])
+    return "".join([GOOD if n <= fine * of else BAD if n > fault * of else ABSTAIN for n, of, fine, fault in faults]
+                   + [GOOD if good else BAD if bad else ABSTAIN for good, bad in prose])
 
 
 def estimate_quality(patterns: dict[str, int], rounds: int = 200) -> dict[str, float]:
     """The posterior probability of being good for each combination of votes.
 
-    ``patterns`` has the number of documents by combination.  Two classes of
-    documents are fitted by expectation-maximisation, where the chance of each
-    rule's vote depends on the class alone and abstaining says nothing.  Junk
-    mostly breaks one rule only, so agreement alone could not tell it from a rare
-    kind of good text.  Every rule is therefore taken to be right in at least
-    ``LEAST_PRECISION`` of its bad votes.
+    ``patterns`` has the number of documents by combination.  Documents are good or
+    have one of the faults in ``KINDS``, as junk mostly shows one only.  These classes
+    are fitted by expectation-maximisation, where the chance of each rule's vote depends
+    on the class alone and abstaining says nothing.
+
+    What a rule's votes are worth is estimated from the classes that the *other* rules
+    give its documents.  If its own vote took part, a rule would bear out itself, and
+    any group that it alone faults could become a class of bad documents.
     """
     if not patterns:
         return {}
     keys = sorted(patterns)
-    n = np.array([patterns[k] for k in keys], float)
-    says_bad = np.array([[v == BAD for v in k] for k in keys], float)
-    says_good = np.array([[v == GOOD for v in k] for k in keys], float)
-    bad = np.where(says_bad.any(1), 0.9, 0.05)
-    # Good votes fit either class, so the classes' sizes are set by who has a bad vote and stay fixed.
-    share = (n @ says_bad.any(1) + 0.5) / (n.sum() + 10)
+    n = np.array([patterns[k] for k in keys], float)[:, None, None]
+    says_bad, says_good = (np.array([[x == v for x in k] for k in keys], float)[:, :, None] for v in (BAD, GOOD))
+    # Likelihoods by combination, rule left out, and class; good is the last class.
+    of_kind = np.append(KINDS[:, None] == np.arange(KINDS.max() + 1), np.zeros((len(KINDS), 1)), 1)
+    found = (says_bad * of_kind).sum(1, keepdims=True) - says_bad * of_kind
+    chance = np.where(found > 0, 1, 0.0001)
+    chance[:, :, -1] = 0.1
+    chance /= chance.sum(2, keepdims=True)
     for _ in range(rounds):
-        n_bad, n_good = bad @ n + 1, (1 - bad) @ n + 1
-        wrong = np.minimum(((1 - bad) * n) @ says_bad, (1 - LEAST_PRECISION) * (n @ says_bad))
+        bad, good = (n * chance * says_bad).sum(0), (n * chance * says_good).sum(0)
         # Half a made-up document per vote keeps chances off zero.
-        for_bad = np.log((n @ says_bad - wrong + 0.5) / n_bad) - np.log((wrong + 0.5 / 4) / n_good)
-        for_good = np.log(((1 - bad) * n @ says_good + 0.5) / n_good) - np.log((bad * n @ says_good + 0.5) / n_bad)
-        odds = np.log(share / (1 - share)) + says_bad @ for_bad - says_good @ for_good
-        before, bad = bad, 1 / (1 + np.exp(np.clip(-odds, -500, 500)))
-        if np.abs(bad - before).max() < 1e-9:
+        accuracy = (bad + 0.5) / (bad + good + 1)
+        worth = says_bad * np.log(accuracy) + says_good * np.log(1 - accuracy)
+        size = np.log((n * chance).sum(0).mean(0) + 0.5)
+        total = size + worth.sum(1, keepdims=True)
+        before, chance = chance, softmax(total - worth)
+        if np.abs(chance - before).max() < 1e-9:
             break
-    return dict(zip(keys, (1 - bad).tolist()))
+    return dict(zip(keys, softmax(total)[:, 0, -1].tolist()))
+
+
+def softmax(logs: np.ndarray) -> np.ndarray:
+    """Shares along the last axis in proportion to ``exp(logs)``."""
+    shares = np.exp(logs - logs.max(-1, keepdims=True))
+    return shares / shares.sum(-1, keepdims=True)
 
 
 def learn_quality(docs: DataFrame) -> dict[str, float]:
