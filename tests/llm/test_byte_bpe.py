@@ -4,6 +4,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from weblens.llm.byte_bpe import byte_bpe, encode_documents
+from weblens.llm.word_tokens import Remembered
 
 
 def test_every_row_as_the_library_does(odd_docs, tokenizer_dir):
@@ -33,3 +34,12 @@ def test_any_text_as_the_library_does(tokenizer_dir):
 
 def test_empty_table(make_docs, tokenizer_dir):
     assert encode_documents(make_docs([]), f"{tokenizer_dir}/byte_bpe_50k.json").count() == 0
+
+
+def test_long_words_do_not_fill_the_memory():
+    known = Remembered(limit=10_000)
+    for i in range(1000):
+        known[f"{i}" * 200] = b"ids"
+        assert sum(map(len, known)) < 10_000
+    known["word"] = b"ids"
+    assert known["word"] == b"ids"

@@ -19,14 +19,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from weblens.llm.word_tokens import byte_alphabet
+from weblens.llm.word_tokens import Remembered, byte_alphabet
 
 # How byte-level vocabularies cut a text into pieces that are encoded one by one.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # A word with the white space before it: no piece reaches past its end.  \x1c-\x1f are not white space here.
 WORDS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
-# Words and pairs remembered per worker process, about 500 MB; each memory starts afresh beyond it.
-REMEMBERED_WORDS = 1_000_000
+# Bytes of words, and short pairs of tokens, that a worker process remembers; each memory starts afresh beyond it.
+REMEMBERED_BYTES = 256 << 20
 REMEMBERED_PAIRS = 500_000
 
 
@@ -52,7 +52,7 @@ class ByteBpe:
         self.automaton.make_automaton()
         self.shorter = {t: next((t[:n] for n in range(len(t) - 1, 0, -1) if t[:n] in self.ids), None) for t in self.ids}
         self.pairs: dict[tuple[bytes, bytes], bool] = {}
-        self.known: dict[str, bytes] = {}
+        self.known = Remembered(REMEMBERED_BYTES)
         # All tokens end to end, and where each begins.
         tokens = {i: t for t, i in self.ids.items()} | {i: t.encode() for t, i in self.special.items()}
         lengths = np.array([len(tokens.get(i, b"")) for i in range(max(tokens) + 1)])
@@ -111,8 +111,6 @@ class ByteBpe:
     def encode(self, text: str | None) -> bytes:
         """Little-endian unsigned 32-bit ids; a null text has none.  Special tokens in the text get their own ids."""
         text = text or ""
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
         out, at = [], 0
         for match in self.split_special.finditer(text):
             out += map(self._word, WORDS.findall(text[at:match.start()]))

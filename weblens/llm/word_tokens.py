@@ -11,21 +11,24 @@ import os
 import unicodedata
 from array import array
 from functools import lru_cache
+from sys import getsizeof
 
 # What a worker process remembers of words may take so many bytes; beyond that it starts afresh.
 REMEMBERED_BYTES = 128 << 20
 # What an entry takes beside its word and ids.
-ENTRY_BYTES = 170
+ENTRY_BYTES = 104
 
 
 class Remembered(dict):
-    """Words with their ids, in a bounded part of the memory."""
+    """Words with their ids, in ``limit`` bytes of memory at most (``REMEMBERED_BYTES`` if none is given)."""
 
-    held = 0
+    def __init__(self, limit: int | None = None):
+        super().__init__()
+        self.limit, self.held = limit or REMEMBERED_BYTES, 0
 
     def __setitem__(self, word: bytes | str, ids: bytes) -> None:
-        self.held += len(word) + len(ids) + ENTRY_BYTES
-        if self.held > REMEMBERED_BYTES:
+        self.held += getsizeof(word) + getsizeof(ids) + ENTRY_BYTES
+        if self.held > self.limit:
             self.clear()
             self.held = 0
         else:
