@@ -165,3 +165,17 @@ def test_a_path_that_every_host_fetched(spark):
                 if a < b and len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])}
         got = [(r.host_a, r.host_b) for r in mining.similar_host_pairs(hits, threshold).collect()]
         assert len(got) == len(set(got)) and set(got) == want
+
+
+def test_hosts_that_share_only_their_rarest_paths_are_not_compared(spark):
+    """Made-up hosts in groups with three rare paths in common: no pair of them is worth counting paths for."""
+    sets = {f"h{i:03d}": [f"/rare{i // 10}-{j}" for j in range(3)] + [f"/own{(i * 7 + j * 11) % 40}" for j in range(12)]
+            for i in range(200)}
+    sets["twin"] = sets["h000"]
+    hits = spark.createDataFrame([(h, p) for h, paths in sets.items() for p in paths], "host string, path string")
+    pairs = mining.similar_host_pairs(hits)
+    want = {(a, b) for a in sets for b in sets if a < b
+            and len(set(sets[a]) & set(sets[b])) >= 0.6 * len(set(sets[a]) | set(sets[b]))}
+    assert {(r.host_a, r.host_b) for r in pairs.collect()} == want and ("h000", "twin") in want
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert "bit_count" in next(line for line in plan.splitlines() if "Join Inner" in line and "host#" in line and "<" in line)
