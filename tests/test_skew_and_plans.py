@@ -111,3 +111,12 @@ def test_exchange_counts(spark, sf001, name):
     shuffles = len(re.findall(r"Exchange (hashpartitioning|rangepartitioning|SinglePartition)", plan))
     assert shuffles <= MAX_EXCHANGES[name], plan
     assert plan.count("FileScan") <= 2
+
+
+@pytest.mark.parametrize("name", ["report_host_behaviours_humans"])
+def test_page_sets_are_shuffled_once_for_their_hosts(spark, sf001, name):
+    """Sessions meet the hosts of their page set in one shuffle, without a join on page sets."""
+    plan = _plan(getattr(queries, name)(spark, sf001))
+    by_pages = re.findall(r"Exchange hashpartitioning\([^)]*pages#\d+", plan)
+    assert len(by_pages) == 1, plan
+    assert not re.search(r"Join \[[^\]]*pages#\d+", plan)
