@@ -113,7 +113,8 @@ def test_exchange_counts(spark, sf001, name):
     assert plan.count("FileScan") <= 2
 
 
-@pytest.mark.parametrize("name", ["report_host_behaviours", "report_host_behaviours_humans", "behaviour_repeat_listing"])
+@pytest.mark.parametrize("name", ["report_host_behaviours", "report_host_behaviours_humans",
+                                  "behaviour_repeat_listing", "behaviour_running_hosts"])
 def test_page_sets_are_shuffled_once_for_their_hosts(spark, sf001, name):
     """Sessions meet the hosts of their page set in one shuffle, without a join on page sets."""
     plan = _plan(getattr(queries, name)(spark, sf001))
