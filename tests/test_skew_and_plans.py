@@ -121,3 +121,15 @@ def test_page_sets_are_shuffled_once_for_their_hosts(spark, sf001, name):
     by_pages = re.findall(r"Exchange hashpartitioning\([^)]*pages#\d+", plan)
     assert len(by_pages) == 1, plan
     assert not re.search(r"Join \[[^\]]*pages#\d+", plan)
+
+
+@pytest.mark.parametrize("name", ["behaviour_repeat_listing", "session_pages"])
+def test_hits_are_shuffled_once_for_their_sessions(spark, sf001, name):
+    """Paths meet the session starts in one shuffle, not in one by path and another by bucket."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(getattr(queries, name)(spark, sf001))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(re.findall(r"Exchange hashpartitioning\(host#\d+, bucket#\d+L?, \d+\)", plan)) == 2, plan
+    assert not re.search(r"Exchange hashpartitioning\([^)]*path#\d+", plan), plan
