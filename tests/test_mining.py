@@ -43,6 +43,30 @@ def test_frequent_page_sets_match_brute_force(sessions):
     assert all(abs(s - n / len(SESSIONS)) < 1e-12 for n, s in got.values())
 
 
+@pytest.fixture
+def counted_sessions(spark, sessions):
+    """The sessions with a null and an empty one, and a counter of how many were computed."""
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<string>")
+    def count(pages):
+        computed.add(1)
+        return pages
+
+    odd = spark.createDataFrame([("h6", 1, None), ("h6", 2, [])], sessions.schema)
+    rows = sessions.union(odd)
+    return rows.withColumn("pages", count.asNondeterministic()("pages")), computed
+
+
+def test_sessions_are_computed_once_for_frequent_page_sets(counted_sessions):
+    rows, computed = counted_sessions
+    got = mining.frequent_page_sets(rows, min_support=0.25).collect()
+    assert computed.value == len(SESSIONS) + 2
+    # Sessions without pages count towards all sessions.
+    assert {tuple(r.items): r.n_sessions for r in got} == brute_itemsets(3)
+    assert all(abs(r.support - r.n_sessions / (len(SESSIONS) + 2)) < 1e-12 for r in got)
+
+
 def test_association_rules_match_brute_force(sessions):
     freq = brute_itemsets(2)
     want = {}

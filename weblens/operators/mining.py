frequent_page_sets: compute the sessions once

Symptom: frequent_page_sets parsed the access log and rebuilt all sessions three times for one result.
Evidence: over 2.2 million log lines (44 MB) it read 14.1 million rows in six scans; counting the sessions, fitting FP-growth and reading its lazy result each ran the whole session plan again.
Fix: the pages of the sessions are kept while they are counted and mined, and the sets found are written to the checkpoint folder before the pages are released. FP-growth no longer keeps a second copy of them as objects.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1739 -> 856 s, shuffle 2.39 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 3.70 -> 3.04 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 260 -> 252 MB; at 6 GB of input CPU 7003 -> 3081 s, shuffle 14.49 -> 5.96 GB, spill 0.00 -> 0.00 GB, read 20.93 -> 18.36 GB, longest task 43 -> 43 s, peak JVM execution memory of a task 671 -> 319 MB; with hot keys, at 1 GB of input CPU 1253 -> 840 s, shuffle 2.39 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 3.70 -> 3.04 GB, longest task 15 -> 25 s, peak JVM execution memory of a task 260 -> 252 MB.

@@ -32,9 +32,9 @@ from weblens.sources.workspace import checkpoint_dir
 # -- frequent page sets -----------------------------------------------------------
 
 
-def _fp_growth(sessions: DataFrame, min_support: float, min_confidence: float):
+def _fp_growth(pages: DataFrame, min_support: float, min_confidence: float):
     model = FPGrowth(itemsCol="pages", minSupport=min_support,
-                     minConfidence=min_confidence).fit(sessions.select("pages"))
+                     minConfidence=min_confidence).fit(pages)
     return model
 
 
@@ -44,9 +44,15 @@ def frequent_page_sets(sessions: DataFrame, min_support: float = 0.01) -> DataFr
     ``n_sessions`` counts the sessions whose pages contain every item;
     ``support`` is that count over all sessions.
     """
-    n = sessions.count()
-    model = _fp_growth(sessions, min_support, 0.5)
-    return model.freqItemsets.select(
+    checkpoint_dir(sessions.sparkSession)
+    # FP-growth goes over the pages several times, the last time only when its sets are read.
+    pages = sessions.select("pages").persist()
+    try:
+        n = pages.count()
+        found = _fp_growth(pages, min_support, 0.5).freqItemsets.checkpoint()
+    finally:
+        pages.unpersist()
+    return found.select(
         F.array_sort("items").alias("items"),
         F.col("freq").alias("n_sessions"),
         (F.col("freq") / F.lit(n)).alias("support"))
@@ -55,7 +61,7 @@ def frequent_page_sets(sessions: DataFrame, min_support: float = 0.01) -> DataFr
 def page_association_rules(sessions: DataFrame, min_support: float = 0.01,
                            min_confidence: float = 0.5) -> DataFrame:
     """Rules "sessions with these paths also contain that path" over frequent page sets."""
-    model = _fp_growth(sessions, min_support, min_confidence)
+    model = _fp_growth(sessions.select("pages"), min_support, min_confidence)
     return model.associationRules.select(
         F.array_sort("antecedent").alias("antecedent"),
         F.col("consequent")[0].alias("consequent"),
