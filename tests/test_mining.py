@@ -81,6 +81,16 @@ def test_association_rules_match_brute_force(sessions):
     assert all(abs(got[k] - want[k]) < 1e-12 for k in want)
 
 
+def test_sessions_are_computed_once_for_association_rules(counted_sessions):
+    rows, computed = counted_sessions
+    got = {(tuple(r.antecedent), r.consequent): r for r in mining.page_association_rules(rows, 0.25, 0.5).collect()}
+    assert computed.value == len(SESSIONS) + 2
+    freq = brute_itemsets(3)
+    assert got.keys() == {(tuple(x for x in items if x != c), c) for items in freq for c in items if len(items) > 1}
+    # A session without a list of pages does not count here, an empty one does.
+    assert all(abs(r.support - freq[tuple(sorted((*a, c)))] / (len(SESSIONS) + 1)) < 1e-12 for (a, c), r in got.items())
+
+
 def test_components_link_through_shared_multi_page_sets(sessions):
     got = {r.host: r.component for r in mining.behaviour_host_components(sessions).collect()}
     # h1-h2 share (/a /b); h1-h5 share (/a /b /c); h3's only multi-page set (/b /c) is its own.

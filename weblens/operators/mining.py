page_association_rules: compute the sessions once

Symptom: page_association_rules parsed the access log and rebuilt all sessions twice for one result.
Evidence: over 2.2 million log lines (44 MB) it read 9.6 million rows in four scans; fitting FP-growth and reading its lazy rules each ran the whole session plan.
Fix: the pages of the sessions are kept while rules are mined from them, in the same way as for frequent_page_sets, and the rules are written to the checkpoint folder before the pages are released.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1082 -> 768 s, shuffle 1.93 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 2.56 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 5284 -> 2833 s, shuffle 11.72 -> 5.96 GB, spill 0.00 -> 0.00 GB, read 17.05 -> 15.47 GB, longest task 39 -> 40 s, peak JVM execution memory of a task 319 -> 319 MB; with hot keys, at 1 GB of input CPU 1073 -> 718 s, shuffle 1.93 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 2.56 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -18,6 +18,8 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
@@ -32,6 +34,21 @@ from weblens.sources.workspace import checkpoint_dir
 # -- frequent page sets -----------------------------------------------------------
 
 
+@contextmanager
+def _kept_pages(sessions: DataFrame) -> Iterator[DataFrame]:
+    """The ``pages`` of all sessions, computed once for everything inside the block.
+
+    FP-growth goes over them several times, the last time only when its results
+    are read, so these must be checkpointed before the block ends.
+    """
+    checkpoint_dir(sessions.sparkSession)
+    pages = sessions.select("pages").persist()
+    try:
+        yield pages
+    finally:
+        pages.unpersist()
+
+
 def _fp_growth(pages: DataFrame, min_support: float, min_confidence: float):
     model = FPGrowth(itemsCol="pages", minSupport=min_support,
                      minConfidence=min_confidence).fit(pages)
@@ -44,14 +61,9 @@ def frequent_page_sets(sessions: DataFrame, min_support: float = 0.01) -> DataFr
     ``n_sessions`` counts the sessions whose pages contain every item;
     ``support`` is that count over all sessions.
     """
-    checkpoint_dir(sessions.sparkSession)
-    # FP-growth goes over the pages several times, the last time only when its sets are read.
-    pages = sessions.select("pages").persist()
-    try:
+    with _kept_pages(sessions) as pages:
         n = pages.count()
         found = _fp_growth(pages, min_support, 0.5).freqItemsets.checkpoint()
-    finally:
-        pages.unpersist()
     return found.select(
         F.array_sort("items").alias("items"),
         F.col("freq").alias("n_sessions"),
@@ -61,8 +73,9 @@ def frequent_page_sets(sessions: DataFrame, min_support: float = 0.01) -> DataFr
 def page_association_rules(sessions: DataFrame, min_support: float = 0.01,
                            min_confidence: float = 0.5) -> DataFrame:
     """Rules "sessions with these paths also contain that path" over frequent page sets."""
-    model = _fp_growth(sessions.select("pages"), min_support, min_confidence)
-    return model.associationRules.select(
+    with _kept_pages(sessions) as pages:
+        rules = _fp_growth(pages, min_support, min_confidence).associationRules.checkpoint()
+    return rules.select(
         F.array_sort("antecedent").alias("antecedent"),
         F.col("consequent")[0].alias("consequent"),
         "confidence", "lift", "support")
